@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,13 +55,18 @@ def _ddl(schema: T.StructType) -> str:
 
 
 def reset_tables(spark: SparkSession, database: str, location: str, tables: Mapping[str, T.StructType]) -> None:
-    """Drop a model's tables if present and create them empty with declared types."""
+    """Drop a model's tables if present and create them empty with declared types.
+
+    Each reset places the tables in a new folder under ``location``; the
+    dropped tables' files are left where they were, never deleted.
+    """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
+    generation = uuid.uuid4().hex[:12]
     for name, schema in tables.items():
         spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
         spark.sql(
             f"CREATE TABLE `{database}`.`{name}` ({_ddl(schema)}) USING parquet "
-            f"LOCATION '{location.rstrip('/')}/{name}'"
+            f"LOCATION '{location.rstrip('/')}/{name}-{generation}'"
         )
 
 
