@@ -9,6 +9,7 @@ that setting gets a fresh folder of its own.
 
 from __future__ import annotations
 
+import contextlib
 import tempfile
 import uuid
 
@@ -66,3 +67,20 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+@contextlib.contextmanager
+def session_conf(spark: SparkSession, **conf: str):
+    """Set session options for the duration of a block, then restore them."""
+    keys = dict(conf)
+    before = {k: spark.conf.get(k, None) for k in keys}
+    for k, v in keys.items():
+        spark.conf.set(k, v)
+    try:
+        yield spark
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starforge.operators.relational import conform_to_schema
-from starforge.session import checkpoint_root
+from starforge.session import checkpoint_root, session_conf
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -18,13 +18,23 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
 
 
+# Smallest shuffle partition adaptive execution may coalesce to before a partitioned write.
+PARTITIONED_WRITE_MIN_TASK_BYTES = "16KB"
+
+
 def write_parquet_partitioned(df: DataFrame, path: str, columns: Sequence[str], mode: str = "overwrite") -> None:
     """Write a dataset partitioned on ``columns``; a null value gets its own folder.
 
-    The rebalance hint lets adaptive execution split a hot partition value
-    over several tasks instead of one task per folder.
+    The rebalance hint groups each folder's rows into few tasks while letting
+    adaptive execution split a hot folder over several tasks.  A partitioned
+    write costs per file as much as per byte, so during the write the
+    coalescing floor is lowered: small data spread over many folders is still
+    written by all cores instead of one task.
     """
-    df.hint("rebalance", *columns).write.mode(mode).partitionBy(*columns).parquet(path)
+    with session_conf(df.sparkSession, **{
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": PARTITIONED_WRITE_MIN_TASK_BYTES,
+    }):
+        df.hint("rebalance", *columns).write.mode(mode).partitionBy(*columns).parquet(path)
 
 
 def write_parquet_by_month(
