@@ -30,12 +30,16 @@ def _listener():
     return F.when(signed_in(), F.col("userId"))
 
 
-def _ts_rows(log: DataFrame) -> DataFrame:
-    return unique_events(log).where(F.col("ts").isNotNull())
+def _ts_rows(log: DataFrame, *columns: str, plays_only: bool = False) -> DataFrame:
+    """Distinct events with a ts (plays only if asked), keeping ``columns``."""
+    cond = F.col("ts").isNotNull() & (is_play() if plays_only else F.lit(True))
+    return unique_events(log.where(cond), *columns)
 
 
-def _user_rows(log: DataFrame) -> DataFrame:
-    return unique_events(log).where(F.col("ts").isNotNull() & signed_in())
+def _user_rows(log: DataFrame, *columns: str, plays_only: bool = False) -> DataFrame:
+    """Distinct signed-in events with a ts (plays only if asked), keeping ``columns``."""
+    cond = F.col("ts").isNotNull() & signed_in() & (is_play() if plays_only else F.lit(True))
+    return unique_events(log.where(cond), *columns)
 
 
 # Delivery and catalogue checks.
@@ -91,7 +95,7 @@ def artist_attribute_conflicts(spark: SparkSession, root: str) -> DataFrame:
 
 def unmatched_plays_by_artist(spark: SparkSession, root: str) -> DataFrame:
     """Plays that find no song record by exact title and artist name, per artist."""
-    p = unique_events(_log(spark, root)).where(is_play()).select("artist", "song")
+    p = unique_events(_log(spark, root).where(is_play()), "artist", "song")
     catalogue = stage_song_files(feeds.song_files(spark, root)).select(
         F.col("title"), F.col("artist_name")
     ).distinct()
@@ -103,7 +107,7 @@ def unmatched_plays_by_artist(spark: SparkSession, root: str) -> DataFrame:
 
 def play_key_collisions(spark: SparkSession, root: str) -> DataFrame:
     """Hashed play keys carried by two or more distinct plays of one session and second."""
-    p = _ts_rows(_log(spark, root)).where(is_play()).select(
+    p = _ts_rows(_log(spark, root), "sessionId", "ts", plays_only=True).select(
         "sessionId", epoch_ms_to_second("ts").alias("start_time")
     )
     keyed = p.withColumn("playid", hash_play_key(F.col("sessionId"), F.col("start_time")))
@@ -117,21 +121,21 @@ def play_key_collisions(spark: SparkSession, root: str) -> DataFrame:
 # Activity.
 
 def plays_by_hour_of_day(spark: SparkSession, root: str) -> DataFrame:
-    p = _ts_rows(_log(spark, root)).where(is_play())
+    p = _ts_rows(_log(spark, root), "ts", "userId", plays_only=True)
     return p.groupBy(F.hour(epoch_ms_to_timestamp("ts")).alias("hour")).agg(
         F.count(F.lit(1)).alias("plays"), F.count_distinct(_listener()).alias("listeners")
     )
 
 
 def plays_by_weekday_and_level(spark: SparkSession, root: str) -> DataFrame:
-    p = _ts_rows(_log(spark, root)).where(is_play())
+    p = _ts_rows(_log(spark, root), "ts", "level", plays_only=True)
     return p.groupBy(F.dayofweek(epoch_ms_to_timestamp("ts")).alias("weekday"), "level").agg(
         F.count(F.lit(1)).alias("plays")
     )
 
 
 def daily_active_users(spark: SparkSession, root: str) -> DataFrame:
-    e = _ts_rows(_log(spark, root))
+    e = _ts_rows(_log(spark, root), "ts", "userId", "page")
     return e.groupBy(F.to_date(epoch_ms_to_timestamp("ts")).alias("day")).agg(
         F.count_distinct(_listener()).alias("active_users"),
         F.count(F.lit(1)).alias("events"),
@@ -140,14 +144,14 @@ def daily_active_users(spark: SparkSession, root: str) -> DataFrame:
 
 
 def plays_by_location_and_level(spark: SparkSession, root: str) -> DataFrame:
-    p = unique_events(_log(spark, root)).where(is_play())
+    p = unique_events(_log(spark, root).where(is_play()), "location", "level", "userId")
     return p.groupBy("location", "level").agg(
         F.count(F.lit(1)).alias("plays"), F.count_distinct(_listener()).alias("listeners")
     )
 
 
 def listen_time_by_user_month(spark: SparkSession, root: str) -> DataFrame:
-    p = _user_rows(_log(spark, root)).where(is_play())
+    p = _user_rows(_log(spark, root), "userId", "ts", "level", "length", plays_only=True)
     return p.groupBy(
         F.col("userId").alias("user_id"), F.date_format(epoch_ms_to_timestamp("ts"), "yyyy-MM").alias("month"),
         "level",
@@ -155,7 +159,8 @@ def listen_time_by_user_month(spark: SparkSession, root: str) -> DataFrame:
 
 
 def user_listening_summary(spark: SparkSession, root: str) -> DataFrame:
-    p = _user_rows(_log(spark, root)).where(is_play())
+    p = _user_rows(_log(spark, root), "userId", "song", "artist", "sessionId", "length", "ts", "level",
+                   plays_only=True)
     song = F.when(F.col("song").isNotNull() & F.col("artist").isNotNull(), F.struct("song", "artist"))
     return p.groupBy(F.col("userId").alias("user_id")).agg(
         F.count(F.lit(1)).alias("plays"),
@@ -170,7 +175,7 @@ def user_listening_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def build_session_summary(log: DataFrame) -> DataFrame:
     """One row per app session id over events with a ts (repeats once)."""
-    e = _ts_rows(log)
+    e = _ts_rows(log, "sessionId", "userId", "ts", "page", "level")
     return e.groupBy(F.col("sessionId").alias("session_id")).agg(
         F.max("userId").alias("user_id"),
         epoch_ms_to_timestamp(F.min("ts")).alias("start_time"),
@@ -194,7 +199,8 @@ def top_songs_per_month(spark: SparkSession, root: str, top: int = 10) -> DataFr
     The rank filter lets Spark keep only each task's local top rows per
     month before the shuffle.
     """
-    p = _ts_rows(_log(spark, root)).where(is_play() & F.col("song").isNotNull() & F.col("artist").isNotNull())
+    log = _log(spark, root).where(F.col("song").isNotNull() & F.col("artist").isNotNull())
+    p = _ts_rows(log, "ts", "song", "artist", plays_only=True)
     counts = p.groupBy(F.date_format(epoch_ms_to_timestamp("ts"), "yyyy-MM").alias("month"), "song", "artist").agg(
         F.count(F.lit(1)).alias("plays")
     )
@@ -208,7 +214,7 @@ def top_artists_by_listeners(spark: SparkSession, root: str, top: int = 20) -> D
     The cut value is found with a distributed top-N (one number comes back
     to the driver); rank is then computed only over the artists at or above it.
     """
-    p = unique_events(_log(spark, root)).where(is_play() & F.col("artist").isNotNull())
+    p = unique_events(_log(spark, root).where(is_play() & F.col("artist").isNotNull()), "artist", "userId")
     per_artist = p.groupBy("artist").agg(
         F.count_distinct(_listener()).alias("listeners"), F.count(F.lit(1)).alias("plays")
     ).persist()
@@ -228,7 +234,8 @@ def top_artists_by_listeners(spark: SparkSession, root: str, top: int = 20) -> D
 
 def trending_songs_weekly(spark: SparkSession, root: str, min_plays: int = 20, factor: float = 3.0) -> DataFrame:
     """Song weeks with at least ``min_plays`` plays and ``factor`` times the average of the four weeks before."""
-    p = _ts_rows(_log(spark, root)).where(is_play() & F.col("song").isNotNull() & F.col("artist").isNotNull())
+    log = _log(spark, root).where(F.col("song").isNotNull() & F.col("artist").isNotNull())
+    p = _ts_rows(log, "ts", "song", "artist", plays_only=True)
     weekly = p.groupBy(week_start_monday(epoch_ms_to_timestamp("ts")).alias("week_start"), "song", "artist").agg(
         F.count(F.lit(1)).alias("plays_week")
     )
@@ -249,7 +256,7 @@ def user_level_history(spark: SparkSession, root: str) -> DataFrame:
     level (null is a value).  Ordering is split by hour so that a very
     active user is not sorted by a single task.
     """
-    e = _user_rows(_log(spark, root)).select("userId", "ts", "level")
+    e = _user_rows(_log(spark, root), "userId", "ts", "level")
     ctx = sequence_context(e, "userId", ["ts", "level"], hour_bucket(F.col("ts")), prev=["level"])
     starts = ctx.where((F.col("_idx") == 1) | ~F.col("level").eqNullSafe(F.col("_prev_level"))).select(
         "userId", "ts", "level", "_idx", "_key_rows"
@@ -295,7 +302,7 @@ def build_gap_sessions(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataF
 
 
 def listening_sessions_by_gap(spark: SparkSession, root: str) -> DataFrame:
-    return build_gap_sessions(_user_rows(_log(spark, root)))
+    return build_gap_sessions(_user_rows(_log(spark, root), "userId", "ts", "page"))
 
 
 def paid_conversions(spark: SparkSession, root: str) -> DataFrame:
@@ -313,7 +320,7 @@ def paid_conversions(spark: SparkSession, root: str) -> DataFrame:
 
 def churned_users(spark: SparkSession, root: str) -> DataFrame:
     """Users who confirmed a cancellation: when, at which level, after how many plays."""
-    e = _user_rows(_log(spark, root)).select("userId", "ts", "level", "page")
+    e = _user_rows(_log(spark, root), "userId", "ts", "level", "page")
     churn = e.where(F.col("page") == CHURN_PAGE).groupBy("userId").agg(
         F.min("ts").alias("churn_ts"), F.min_by("level", F.struct("ts", "level")).alias("level_at_churn")
     )

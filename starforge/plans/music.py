@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starforge.operators.relational import distinct_events
+from starforge.sources.schemas import LISTEN_EVENT_COLUMNS
 
 PLAY_PAGE = "NextSong"
 CANCEL_PAGES = ("Cancel", "Cancellation Confirmation")
@@ -27,6 +27,25 @@ def signed_in(c: str = "userId") -> Column:
     return F.col(c).isNotNull() & (F.col(c) != "")
 
 
-def unique_events(log: DataFrame) -> DataFrame:
-    """Events with repeated deliveries counted once (all columns but the landing file)."""
-    return distinct_events(log)
+def event_key() -> Column:
+    """A 128-bit content key of an event: all log columns but the landing file.
+
+    Each value is length-prefixed and a null has its own mark, so the text
+    encoding is unambiguous; two different events share a key only by an
+    MD5 collision.
+    """
+    parts = []
+    for name in LISTEN_EVENT_COLUMNS:
+        text = F.col(name).cast("string")
+        parts.append(F.coalesce(F.concat(F.length(text).cast("string"), F.lit(":"), text), F.lit("-")))
+    return F.unhex(F.md5(F.concat_ws("|", *parts)))
+
+
+def unique_events(log: DataFrame, *columns: str) -> DataFrame:
+    """Events with repeated deliveries counted once, keeping only ``columns`` (all by default).
+
+    Deduplication shuffles the 16-byte event key and the kept columns, not
+    whole rows; filter the log first so that fewer rows are keyed.
+    """
+    keep = list(columns) or LISTEN_EVENT_COLUMNS
+    return log.select(event_key().alias("_event"), *keep).dropDuplicates(["_event"]).drop("_event")
