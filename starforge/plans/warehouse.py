@@ -19,7 +19,7 @@ from starforge.plans.music import is_play
 from starforge.session import checkpoint_root, run_folder
 from starforge.sources import feeds, schemas
 from starforge.sources.staging import stage_listen_events, stage_song_files
-from starforge.sources.writers import insert_into, load_fact, reset_tables
+from starforge.sources.writers import insert_into, load_fact, reset_tables, with_ids_after
 
 USERS = schemas.struct(("user_id", T.IntegerType()), ("first_name", T.StringType()),
                        ("last_name", T.StringType()), ("gender", T.StringType()), ("level", T.StringType()))
@@ -138,7 +138,8 @@ def run_warehouse_load(
     insert_into(spark, t("artists"), build_artists(songs))
     insert_into(spark, t("songs"), build_songs(songs))
     insert_into(spark, t("time"), build_time(events))
-    load_fact(spark, t("songplays"), build_songplays(events, songs))
+    fact = with_ids_after(spark, t("songplays"), build_songplays(events, songs), "songplay_id")
+    load_fact(spark, t("songplays"), fact.select(*SONGPLAYS.fieldNames()))
     return spark.table(t("songplays"))
 
 

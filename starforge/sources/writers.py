@@ -98,6 +98,22 @@ def insert_into(spark: SparkSession, table: str, rows: DataFrame | str, overwrit
     conform_to_schema(_rows(spark, rows), schema, by_position=True).write.insertInto(table, overwrite=overwrite)
 
 
+def stage_table(spark: SparkSession, table: str, rows: DataFrame, replace: bool = True) -> None:
+    """Fill a staging table from loaded files: emptied first by default, or appended to."""
+    insert_into(spark, table, rows, overwrite=replace)
+
+
+def with_ids_after(spark: SparkSession, table: str, rows: DataFrame, id_column: str) -> DataFrame:
+    """Give rows unique long ids above every id already in ``table``.
+
+    One scalar (the current maximum) comes back to the driver; ids are
+    assigned per partition without a shuffle or a global ordering.
+    """
+    current = spark.table(table).agg(F.max(id_column)).first()[0]
+    offset = -1 if current is None else int(current)
+    return rows.withColumn(id_column, F.monotonically_increasing_id() + F.lit(offset + 1))
+
+
 def load_fact(spark: SparkSession, table: str, rows: DataFrame | str) -> None:
     """Append the result of a query (SQL text or a DataFrame) to a fact table."""
     insert_into(spark, table, rows, overwrite=False)

@@ -100,3 +100,35 @@ def test_colocated_tables_join_without_exchange(spark, scratch):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", with_no_broadcast)
     assert "Exchange" not in plan
     assert joined.count() == 50
+
+
+def test_json_paths_in_column_order(spark, scratch):
+    os.makedirs(f"{scratch}/songs/a/b")
+    with open(f"{scratch}/songs/a/b/s.json", "w") as f:
+        f.write('{"song_id": "S1", "duration": "231.5", "year": 1990, "extra": 1}\n{"song_id": "S2"}\n')
+    schema = T.StructType([T.StructField("song_id", T.StringType()), T.StructField("year", T.IntegerType()),
+                           T.StructField("duration", T.DoubleType())])
+    from starforge.sources.readers import load_json_paths
+
+    rows = load_json_paths(spark, f"{scratch}/songs", ["$.song_id", "$.year", "$.duration"], schema).collect()
+    assert sorted(rows, key=str) == sorted([("S1", 1990, 231.5), ("S2", None, None)], key=str)
+    with open(f"{scratch}/songs/a/b/t.json", "w") as f:
+        f.write('{"song_id": \n')
+    with pytest.raises(Exception):
+        load_json_paths(spark, f"{scratch}/songs", ["$.song_id", "$.year", "$.duration"], schema).collect()
+    assert load_json_paths(spark, f"{scratch}/songs", ["$.song_id", "$.year", "$.duration"], schema,
+                           lenient=True).count() == 3
+
+
+def test_appended_ids_continue_past_the_maximum(spark, scratch):
+    from starforge.sources.writers import stage_table, with_ids_after
+
+    reset_tables(spark, "ids_test", f"{scratch}/ids", {"fact": T.StructType([T.StructField("id", T.LongType()),
+                                                                            T.StructField("v", T.StringType())])})
+    for _ in range(2):
+        rows = with_ids_after(spark, "ids_test.fact", spark.range(5).select(F.col("id").cast("string").alias("v")), "id")
+        load_fact(spark, "ids_test.fact", rows.select("id", "v"))
+    ids = [r.id for r in spark.table("ids_test.fact").collect()]
+    assert len(ids) == len(set(ids)) == 10
+    stage_table(spark, "ids_test.fact", spark.table("ids_test.fact").limit(0).checkpoint(eager=True))
+    assert spark.table("ids_test.fact").count() == 0
