@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from starforge.functions.time import epoch_ms_to_timestamp
 from starforge.sources import schemas
+from starforge.sources.writers import write_parquet_partitioned
 
 EVENT_COLUMNS = schemas.LISTEN_EVENT_COLUMNS
 STORE_SCHEMA = T.StructType(
@@ -69,7 +70,7 @@ def append_new_events(spark: SparkSession, batch: DataFrame, batch_id: int, path
         new.count()
         mine = nearby.where(F.col("batch_id") == batch_id)
         to_write = new.join(mine, _same_event(new, mine), "left_anti")
-        to_write.select(*STORE_SCHEMA.fieldNames()).write.mode("append").partitionBy("event_day").parquet(path)
+        write_parquet_partitioned(to_write.select(*STORE_SCHEMA.fieldNames()), path, ["event_day"], mode="append")
         return new
     finally:
         unique.unpersist()
