@@ -15,9 +15,10 @@ from starforge.functions.time import epoch_ms_to_second, epoch_ms_to_timestamp,
 from starforge.operators.relational import dedup_keep_least, pick_one_per_key
 from starforge.operators.sequences import hour_bucket, sequence_context
 from starforge.plans.music import CHURN_PAGE, is_play, signed_in, unique_events
-from starforge.session import checkpoint_root
-from starforge.sources import feeds
+from starforge.session import checkpoint_root, run_folder
+from starforge.sources import feeds, schemas
 from starforge.sources.staging import song_file_rejects, stage_listen_events, stage_song_files
+from starforge.sources.writers import reset_tables, stage_table
 
 SESSION_GAP_MS = 30 * 60 * 1000
 
@@ -371,12 +372,21 @@ def approx_session_length_quantiles(spark: SparkSession, root: str, accuracy: in
 
 # Staging as tables.
 
+def _staging_table(spark: SparkSession, name: str, schema, rows: DataFrame) -> DataFrame:
+    """Create a staging table with its declared types, replace its rows, and return it."""
+    location = run_folder(spark, name)
+    database = "staging_" + location.rsplit("-", 1)[-1]
+    reset_tables(spark, database, location, {name: schema})
+    stage_table(spark, f"`{database}`.`{name}`", rows)
+    return spark.table(f"`{database}`.`{name}`")
+
+
 def stage_listen_events_table(spark: SparkSession, root: str) -> DataFrame:
-    return stage_listen_events(_log(spark, root))
+    return _staging_table(spark, "stage_listen_events", schemas.STAGE_LISTEN_EVENTS, stage_listen_events(_log(spark, root)))
 
 
 def stage_song_files_table(spark: SparkSession, root: str) -> DataFrame:
-    return stage_song_files(feeds.song_files(spark, root))
+    return _staging_table(spark, "stage_song_files", schemas.STAGE_SONG_FILES, stage_song_files(feeds.song_files(spark, root)))
 
 
 def song_file_rejects_table(spark: SparkSession, root: str) -> DataFrame:

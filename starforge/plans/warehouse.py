@@ -18,8 +18,8 @@ from starforge.operators.relational import anti_join_new_keys, pick_one_per_key
 from starforge.plans.music import is_play
 from starforge.session import checkpoint_root, run_folder
 from starforge.sources import feeds, schemas
-from starforge.sources.staging import stage_listen_events, stage_song_files
-from starforge.sources.writers import insert_into, load_fact, reset_tables, with_ids_after
+from starforge.sources.staging import set_aside_rejects, stage_listen_events, stage_song_files
+from starforge.sources.writers import insert_into, load_fact, reset_tables, stage_table, with_ids_after
 
 USERS = schemas.struct(("user_id", T.IntegerType()), ("first_name", T.StringType()),
                        ("last_name", T.StringType()), ("gender", T.StringType()), ("level", T.StringType()))
@@ -130,9 +130,10 @@ def run_warehouse_load(
     def t(name: str) -> str:
         return f"`{database}`.`{name}`"
 
-    insert_into(spark, t("staging_events"), stage_listen_events(log), overwrite=True)
+    stage_table(spark, t("staging_events"), stage_listen_events(log))
     staged_songs = stage_song_files(song_files).select(*[f.name for f in STAGING_SONGS.fields])
-    insert_into(spark, t("staging_songs"), staged_songs, overwrite=True)
+    stage_table(spark, t("staging_songs"), staged_songs)
+    set_aside_rejects(song_files, f"{location.rstrip('/')}/song_file_rejects")
     events, songs = spark.table(t("staging_events")), spark.table(t("staging_songs"))
     append_new_users(spark, t("users"), events)
     insert_into(spark, t("artists"), build_artists(songs))

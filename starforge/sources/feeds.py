@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starforge.session import prepare
+
 LISTEN_LOG = "listen_log"
 SONG_FILES = "song_files"
 STORM_EVENTS = "storm_events"
@@ -20,7 +22,12 @@ def feed_path(root: str, name: str) -> str:
 
 
 def read_feed(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One raw feed as a DataFrame; columns are pruned and filters pushed by the scan."""
+    """One raw feed as a DataFrame; columns are pruned and filters pushed by the scan.
+
+    Reading a feed pins the session to UTC: every calendar part derived from
+    the feeds depends on the session zone.
+    """
+    prepare(spark)
     return spark.read.parquet(feed_path(root, name))
 
 

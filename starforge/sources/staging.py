@@ -27,6 +27,11 @@ def song_file_rejects(song_files: DataFrame) -> DataFrame:
     )
 
 
+def set_aside_rejects(song_files: DataFrame, path: str) -> None:
+    """Write the list of unparsable song files (path, length) where they can be fixed or resent."""
+    song_file_rejects(song_files).write.mode("overwrite").parquet(path)
+
+
 def _text(v: Column, key: str) -> Column:
     return F.try_variant_get(v, f"$.{key}", "string")
 

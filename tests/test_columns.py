@@ -84,3 +84,11 @@ def test_whole_number_truncation(spark):
 def test_normalize_keeps_inner_and_tab_space(spark):
     df = spark.createDataFrame([("  new\tyork  ",), ("île-verte",)], "s string")
     assert [r[0] for r in df.select(normalize_text_key(F.col("s"))).collect()] == ["NEW\tYORK", "ÎLE-VERTE"]
+
+
+def test_reading_a_feed_pins_utc(spark, data_dir):
+    from starforge.sources import feeds
+
+    spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
+    feeds.listen_log(spark, f"{data_dir}/sf0.001")
+    assert spark.conf.get("spark.sql.session.timeZone") == "UTC"

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from starforge.operators.quality import CheckFailed
-from starforge.plans import hourly, lake, warehouse
+from starforge.plans import hourly, lake, listening, warehouse
 from starforge.sources import feeds
 
 def rows_without(df, column):
@@ -34,6 +34,8 @@ def test_warehouse_load_twice_gives_the_same_rows(spark, data_dir, scratch):
     second = rows_without(warehouse.run_warehouse_load(spark, log, files, "wh_test", f"{scratch}/wh"), "songplay_id")
     assert first == second == rows_without(warehouse.warehouse_songplays(spark, root), "songplay_id")
     assert spark.table("wh_test.users").count() == warehouse.warehouse_users(spark, root).count()
+    rejects = spark.read.parquet(f"{scratch}/wh/song_file_rejects")
+    assert sorted(rejects.collect()) == sorted(listening.song_file_rejects_table(spark, root).collect())
 
 
 def test_hourly_refresh_appends_plays_again(spark, data_dir, scratch):
