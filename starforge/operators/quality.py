@@ -47,14 +47,18 @@ def require_passed(report: DataFrame, name_column: str) -> list:
     return rows
 
 
-def key_match_counts(fact: DataFrame, fact_key: str, dim: DataFrame, dim_key: str) -> DataFrame:
+def key_match_counts(
+    fact: DataFrame, fact_key: str, dim: DataFrame, dim_key: str, rows_column: str | None = None
+) -> DataFrame:
     """How fact rows match a dimension on a key: total, matched, missing and repeated.
 
     The fact is pre-aggregated to one row per key before the join, so the
     join moves one row per key value, not one per fact row, and a hot key
-    costs nothing extra.  A null key matches nothing.
+    costs nothing extra.  A null key matches nothing.  ``rows_column`` names
+    a count column when the fact is itself already aggregated.
     """
-    per_key = fact.groupBy(F.col(fact_key).alias("_k")).agg(F.count(F.lit(1)).alias("_rows"))
+    weight = F.col(rows_column) if rows_column else F.lit(1)
+    per_key = fact.groupBy(F.col(fact_key).alias("_k")).agg(F.sum(weight).alias("_rows"))
     dim_keys = dim.where(F.col(dim_key).isNotNull()).groupBy(F.col(dim_key).alias("_k")).agg(
         F.count(F.lit(1)).alias("_dim_rows")
     )
@@ -68,15 +72,19 @@ def key_match_counts(fact: DataFrame, fact_key: str, dim: DataFrame, dim_key: st
     )
 
 
-def check_keys_overlap(name: str, fact: DataFrame, fact_key: str, dim: DataFrame, dim_key: str) -> DataFrame:
+def check_keys_overlap(
+    name: str, fact: DataFrame, fact_key: str, dim: DataFrame, dim_key: str, rows_column: str | None = None
+) -> DataFrame:
     """Passes when at least one fact row matches the dimension."""
-    counts = key_match_counts(fact, fact_key, dim, dim_key)
+    counts = key_match_counts(fact, fact_key, dim, dim_key, rows_column)
     return counts.select(F.lit(name).alias("check_name"), "*").withColumn("passed", F.col("matched_rows") > 0)
 
 
-def check_keys_covered(name: str, fact: DataFrame, fact_key: str, dim: DataFrame, dim_key: str) -> DataFrame:
+def check_keys_covered(
+    name: str, fact: DataFrame, fact_key: str, dim: DataFrame, dim_key: str, rows_column: str | None = None
+) -> DataFrame:
     """Passes only when every fact row matches exactly one dimension row."""
-    counts = key_match_counts(fact, fact_key, dim, dim_key)
+    counts = key_match_counts(fact, fact_key, dim, dim_key, rows_column)
     return counts.select(F.lit(name).alias("check_name"), "*").withColumn(
         "passed", (F.col("missing_rows") == 0) & (F.col("repeated_rows") == 0)
     )

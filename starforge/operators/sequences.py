@@ -64,7 +64,9 @@ def sequence_context(
         aggs.append(F.min_by(F.struct(*[F.col(c) for c in nxt]), rank).alias("_bfirst"))
     for c in running:
         aggs.append(F.sum(c).alias(f"_bsum_{c}"))
-    summary = data.groupBy(key, b).agg(*aggs)
+    # The summary is taken from the windowed rows: they are already clustered
+    # by (key, bucket), so it needs no exchange of its own and reads nothing twice.
+    summary = local.groupBy(key, b).agg(*aggs)
     ws = Window.partitionBy(key).orderBy(b)
     before = ws.rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(key)

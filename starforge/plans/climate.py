@@ -81,9 +81,14 @@ def build_dates(storms: DataFrame, temps_raw: DataFrame | None = None) -> DataFr
 
 
 def quality_report(storms: DataFrame, locations: DataFrame, dates: DataFrame) -> DataFrame:
-    """Two checks: some storm matches a location; every storm has exactly one date row."""
-    loc = check_keys_overlap("storm_locations", storms, "location_id", locations, "location_id")
-    dat = check_keys_covered("storm_dates", storms, "start_date", dates, "date")
+    """Two checks: some storm matches a location; every storm has exactly one date row.
+
+    Storms are counted once per (location, date); both checks read that one
+    aggregate, so the storm fact is scanned and shuffled once.
+    """
+    per_key = storms.groupBy("location_id", "start_date").agg(F.count(F.lit(1)).alias("_storms"))
+    loc = check_keys_overlap("storm_locations", per_key, "location_id", locations, "location_id", "_storms")
+    dat = check_keys_covered("storm_dates", per_key, "start_date", dates, "date", "_storms")
     return loc.unionByName(dat)
 
 
