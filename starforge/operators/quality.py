@@ -94,37 +94,41 @@ def constraint_violations(spark: SparkSession, table: str, df: DataFrame, rules:
     """Count the rows of one table that break each declared rule.
 
     Rules are ``("not_null", col)``, ``("max_length", col, n)``,
-    ``("unique", [cols])`` (also used for primary keys, with the rule name
-    given as a fourth item) and ``("foreign_key", col, parent_df, parent_col)``.
-    One row per rule: table_name, rule, column_name, violations.
+    ``("unique", [cols])`` or ``("primary_key", [cols])`` (rows whose key
+    occurs more than once), and ``("foreign_key", col, parent_df, parent_col)``
+    (non-null values absent from the parent).  All row-level rules of a table
+    are counted in one pass.  One row per rule: table_name, rule,
+    column_name, violations.
     """
-    out = []
+    row_level, parts = [], []
     for rule in rules:
         kind = rule[0]
         if kind == "not_null":
-            n = df.agg(F.count_if(F.col(rule[1]).isNull()).alias("v"))
-            out.append(n.select(F.lit(table).alias("table_name"), F.lit("not_null").alias("rule"),
-                                F.lit(rule[1]).alias("column_name"), F.col("v").cast("long").alias("violations")))
+            row_level.append(("not_null", rule[1], F.count_if(F.col(rule[1]).isNull())))
         elif kind == "max_length":
-            n = df.agg(F.count_if(F.char_length(F.col(rule[1])) > rule[2]).alias("v"))
-            out.append(n.select(F.lit(table).alias("table_name"), F.lit(f"varchar({rule[2]})").alias("rule"),
-                                F.lit(rule[1]).alias("column_name"), F.col("v").cast("long").alias("violations")))
+            row_level.append((f"varchar({rule[2]})", rule[1], F.count_if(F.char_length(F.col(rule[1])) > rule[2])))
         elif kind in ("unique", "primary_key"):
             cols = list(rule[1])
             dup = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("c")).where(F.col("c") > 1)
-            n = dup.agg(F.coalesce(F.sum("c"), F.lit(0)).alias("v"))
-            out.append(n.select(F.lit(table).alias("table_name"), F.lit(kind).alias("rule"),
-                                F.lit(",".join(cols)).alias("column_name"), F.col("v").cast("long").alias("violations")))
+            parts.append(dup.agg(F.coalesce(F.sum("c"), F.lit(0)).alias("v")).select(
+                F.lit(kind).alias("rule"), F.lit(",".join(cols)).alias("column_name"), "v"))
         elif kind == "foreign_key":
             col, parent, parent_col = rule[1], rule[2], rule[3]
             keys = parent.select(F.col(parent_col).alias("_p")).where(F.col("_p").isNotNull()).distinct()
             orphans = df.where(F.col(col).isNotNull()).join(keys, F.col(col) == F.col("_p"), "left_anti")
-            n = orphans.agg(F.count(F.lit(1)).alias("v"))
-            out.append(n.select(F.lit(table).alias("table_name"), F.lit("foreign_key").alias("rule"),
-                                F.lit(col).alias("column_name"), F.col("v").cast("long").alias("violations")))
+            parts.append(orphans.agg(F.count(F.lit(1)).alias("v")).select(
+                F.lit("foreign_key").alias("rule"), F.lit(col).alias("column_name"), "v"))
         else:
             raise ValueError(f"unknown rule {kind}")
-    report = out[0]
-    for p in out[1:]:
+    if row_level:
+        counts = df.agg(*[expr.alias(f"_r{i}") for i, (_, _, expr) in enumerate(row_level)])
+        stacked = F.explode(F.array(*[
+            F.struct(F.lit(name).alias("rule"), F.lit(col).alias("column_name"), F.col(f"_r{i}").alias("v"))
+            for i, (name, col, _) in enumerate(row_level)
+        ]))
+        parts.insert(0, counts.select(stacked.alias("_s")).select("_s.*"))
+    report = parts[0]
+    for p in parts[1:]:
         report = report.unionByName(p)
-    return report
+    return report.select(F.lit(table).alias("table_name"), "rule", "column_name",
+                         F.col("v").cast("long").alias("violations"))

@@ -54,12 +54,27 @@ def audit(spark: SparkSession, tables: dict[str, tuple[DataFrame, list[tuple]]])
 
 
 def declared_constraint_violations(spark: SparkSession, root: str) -> DataFrame:
-    """Violations per model table and rule for the warehouse and hourly models built from the feeds."""
+    """Violations per model table and rule for the warehouse and hourly models built from the feeds.
+
+    Each model table is built once and kept while its rules are counted;
+    only the report rows (one per table and rule) come back.
+    """
     log, files = feeds.listen_log(spark, root), feeds.song_files(spark, root)
     events, songs = stage_listen_events(log), stage_song_files(files)
-    w = warehouse_rules(warehouse.build_users(events), warehouse.build_artists(songs), warehouse.build_songs(songs),
-                        warehouse.build_time(events), warehouse.build_songplays(events, songs))
-    fact = hourly.build_songplays(log, songs)
-    h = hourly_rules(hourly.build_users(log), hourly.build_artists(songs), hourly.build_songs(songs),
-                     hourly.build_time(fact), fact)
-    return audit(spark, {**w, **h})
+    built = {
+        "w_users": warehouse.build_users(events), "w_artists": warehouse.build_artists(songs),
+        "w_songs": warehouse.build_songs(songs), "w_time": warehouse.build_time(events),
+        "w_plays": warehouse.build_songplays(events, songs), "h_plays": hourly.build_songplays(log, songs),
+        "h_users": hourly.build_users(log), "h_artists": hourly.build_artists(songs), "h_songs": hourly.build_songs(songs),
+    }
+    built = {k: v.persist() for k, v in built.items()}
+    try:
+        w = warehouse_rules(built["w_users"], built["w_artists"], built["w_songs"], built["w_time"], built["w_plays"])
+        h = hourly_rules(built["h_users"], built["h_artists"], built["h_songs"], hourly.build_time(built["h_plays"]),
+                         built["h_plays"])
+        report = audit(spark, {**w, **h})
+        rows = report.collect()
+    finally:
+        for v in built.values():
+            v.unpersist()
+    return spark.createDataFrame(rows, report.schema)

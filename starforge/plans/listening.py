@@ -392,3 +392,28 @@ def stage_song_files_table(spark: SparkSession, root: str) -> DataFrame:
 def song_file_rejects_table(spark: SparkSession, root: str) -> DataFrame:
     return song_file_rejects(feeds.song_files(spark, root))
 
+
+
+# Catalogue coverage.
+
+def plays_by_song_release_decade(spark: SparkSession, root: str) -> DataFrame:
+    """Plays and listeners of the lake play fact by the release decade of the matched song.
+
+    Unmatched plays, and songs of unknown year, form the rows with a null
+    decade (``matched`` tells them apart), which sizes the lookup gap by
+    catalogue age.
+    """
+    from starforge.plans import lake
+
+    files = feeds.song_files(spark, root)
+    chosen = lake.chosen_song_records(files)
+    songs = lake.songs_from_records(chosen)
+    fact = lake.build_songplays(_log(spark, root), songs, lake.artists_from_records(chosen))
+    years = songs.select("song_id", "year")
+    dated = fact.select("song_id", "user_id").join(years, "song_id", "left")
+    return dated.groupBy(
+        (F.floor(F.col("year") / 10) * 10).cast("int").alias("decade"), F.col("song_id").isNotNull().alias("matched")
+    ).agg(
+        F.count(F.lit(1)).alias("plays"),
+        F.count_distinct(F.when(F.col("user_id") != "", F.col("user_id"))).alias("listeners"),
+    )
