@@ -30,21 +30,21 @@ def signed_in(c: str = "userId") -> Column:
 def event_key() -> Column:
     """A 128-bit content key of an event: all log columns but the landing file.
 
-    Each value is length-prefixed and a null has its own mark, so the text
-    encoding is unambiguous; two different events share a key only by an
-    MD5 collision.
+    Two 64-bit xxHash values over the typed columns, each preceded by its
+    null flag (Spark's hashes skip nulls, so without the flags a null could
+    shift into a neighbouring column).  No text is built, so the key costs
+    little CPU; two different events share it only by a 128-bit collision.
     """
     parts = []
     for name in LISTEN_EVENT_COLUMNS:
-        text = F.col(name).cast("string")
-        parts.append(F.coalesce(F.concat(F.length(text).cast("string"), F.lit(":"), text), F.lit("-")))
-    return F.unhex(F.md5(F.concat_ws("|", *parts)))
+        parts += [F.col(name).isNull(), F.col(name)]
+    return F.struct(F.xxhash64(*parts).alias("h1"), F.xxhash64(F.lit("second hash"), *parts).alias("h2"))
 
 
 def unique_events(log: DataFrame, *columns: str) -> DataFrame:
     """Events with repeated deliveries counted once, keeping only ``columns`` (all by default).
 
-    Deduplication shuffles the 16-byte event key and the kept columns, not
+    Deduplication shuffles the 128-bit event key and the kept columns, not
     whole rows; filter the log first so that fewer rows are keyed.
     """
     keep = list(columns) or LISTEN_EVENT_COLUMNS

@@ -104,3 +104,12 @@ def test_lake_songplay_ids_are_unique(spark, data_dir):
     fact = lake.lake_songplays(spark, f"{data_dir}/sf0.01")
     assert fact.count() == fact.select("songplay_id").distinct().count()
     assert fact.where(F.col("songplay_id").isNull()).count() == 0
+
+
+def test_event_key_tells_null_positions_apart(spark):
+    from starforge.plans.music import unique_events
+
+    log = log_frame(spark, [{"artist": None, "song": "x"}, {"artist": "x", "song": None},
+                            {"artist": "x", "song": None, "log_file": "log_data/2024/01/2024-01-03-events.json"}])
+    assert unique_events(log).count() == 2
+    assert unique_events(log, "artist").count() == 2
