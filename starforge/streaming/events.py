@@ -1,9 +1,10 @@
 """A deduplicated event store fed by micro-batches.
 
 Two log rows are the same event when they are equal in every column but
-the landing file.  Each micro-batch keeps one copy per event (with the
-least landing file), drops events already stored by earlier batches, and
-appends the rest, partitioned by event day.  Only the days present in the
+the landing file; they share a 128-bit content key.  Each micro-batch keeps
+one copy per event (with the least landing file), drops events already
+stored by earlier batches, and appends the rest with their key,
+partitioned by event day.  Only the days present in the
 batch are read back to find earlier copies, so a batch costs what it
 touches, not the whole history.
 
@@ -15,22 +16,23 @@ deduplication job.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starforge.functions.time import epoch_ms_to_timestamp
+from starforge.plans.music import event_key
 from starforge.sources import schemas
 from starforge.sources.writers import write_parquet_partitioned
 
 EVENT_COLUMNS = schemas.LISTEN_EVENT_COLUMNS
 STORE_SCHEMA = T.StructType(
     schemas.LISTEN_LOG.fields
-    + [T.StructField("batch_id", T.LongType()), T.StructField("event_day", T.DateType())]
+    + [T.StructField("event_h1", T.LongType()), T.StructField("event_h2", T.LongType()),
+       T.StructField("batch_id", T.LongType()), T.StructField("event_day", T.DateType())]
 )
+KEY = ["event_h1", "event_h2"]
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
@@ -43,33 +45,33 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
         return spark.createDataFrame([], STORE_SCHEMA)
 
 
-def _same_event(left: DataFrame, right: DataFrame):
-    """Null-safe equality on every event column (an equi-join, planned as a hash or sort-merge join)."""
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in EVENT_COLUMNS])
-
-
 def append_new_events(spark: SparkSession, batch: DataFrame, batch_id: int, path: str) -> DataFrame:
     """Store the batch's events that earlier batches did not store; return them.
 
-    The returned rows are cached; recomputing them later gives the same rows,
-    because earlier copies are looked up only in batches before this one.
+    Events are matched on their 128-bit content key (stored with them), so
+    looking up earlier copies is a join on two longs.  The returned rows are
+    cached; recomputing them later gives the same rows, because earlier
+    copies are looked up only in batches before this one.
     """
-    unique = batch.groupBy(*EVENT_COLUMNS).agg(F.min("log_file").alias("log_file")).withColumn(
-        "event_day", F.to_date(epoch_ms_to_timestamp("ts"))
+    key = event_key()
+    keyed = batch.withColumn("_k", key)
+    unique = keyed.groupBy("_k").agg(
+        F.min("log_file").alias("log_file"), *[F.first(c).alias(c) for c in EVENT_COLUMNS]
+    ).select(
+        *EVENT_COLUMNS, "log_file", F.col("_k.h1").alias("event_h1"), F.col("_k.h2").alias("event_h2"),
+        F.to_date(epoch_ms_to_timestamp("ts")).alias("event_day"),
     ).persist()
     try:
         days = [r[0] for r in unique.select("event_day").distinct().collect()]
         in_days = F.col("event_day").isin([d for d in days if d is not None])
         if None in days:
             in_days = in_days | F.col("event_day").isNull()
-        nearby = read_store(spark, path).where(in_days)
-        earlier = nearby.where(F.col("batch_id") < batch_id)
-        new = unique.join(earlier, _same_event(unique, earlier), "left_anti").withColumn(
-            "batch_id", F.lit(batch_id).cast("long")
-        ).persist()
+        nearby = read_store(spark, path).where(in_days).select(*KEY, "batch_id")
+        earlier = nearby.where(F.col("batch_id") < batch_id).select(*KEY)
+        new = unique.join(earlier, KEY, "left_anti").withColumn("batch_id", F.lit(batch_id).cast("long")).persist()
         new.count()
-        mine = nearby.where(F.col("batch_id") == batch_id)
-        to_write = new.join(mine, _same_event(new, mine), "left_anti")
+        mine = nearby.where(F.col("batch_id") == batch_id).select(*KEY)
+        to_write = new.join(mine, KEY, "left_anti")
         write_parquet_partitioned(to_write.select(*STORE_SCHEMA.fieldNames()), path, ["event_day"], mode="append")
         return new
     finally:
