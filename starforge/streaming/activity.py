@@ -11,7 +11,8 @@ from starforge.streaming.log_stream import read_log_stream, run_available
 
 
 def run_daily_active_pairs(
-    spark: SparkSession, landing_dir: str, pairs_path: str, checkpoint: str, allowed_lateness_days: int = 4
+    spark: SparkSession, landing_dir: str, pairs_path: str, checkpoint: str, allowed_lateness_days: int = 4,
+    max_files_per_trigger: int | None = None,
 ) -> None:
     """Emit each (day, user) pair once, as soon as it is first seen.
 
@@ -19,7 +20,7 @@ def run_daily_active_pairs(
     only recent days in state; a pair seen again, even after a restart, is
     dropped.  The Parquet sink appends exactly once per batch.
     """
-    stream = read_log_stream(spark, landing_dir).where(F.col("ts").isNotNull() & signed_in())
+    stream = read_log_stream(spark, landing_dir, max_files_per_trigger).where(F.col("ts").isNotNull() & signed_in())
     days = stream.select(
         F.date_trunc("day", epoch_ms_to_timestamp("ts")).alias("day_start"), F.col("userId").alias("user_id")
     )

@@ -8,7 +8,9 @@ from starforge.streaming.events import append_new_events, stored_events
 from starforge.streaming.log_stream import read_log_stream, run_available
 
 
-def run_log_dedup(spark: SparkSession, landing_dir: str, store_path: str, checkpoint: str) -> None:
+def run_log_dedup(
+    spark: SparkSession, landing_dir: str, store_path: str, checkpoint: str, max_files_per_trigger: int | None = None
+) -> None:
     """Append each newly landed event to the deduplicated store once.
 
     Files must land in ascending order of their names for "first landing
@@ -19,7 +21,7 @@ def run_log_dedup(spark: SparkSession, landing_dir: str, store_path: str, checkp
         append_new_events(spark, df, batch_id, store_path).unpersist()
 
     query = (
-        read_log_stream(spark, landing_dir).writeStream.option("checkpointLocation", checkpoint)
+        read_log_stream(spark, landing_dir, max_files_per_trigger).writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(batch).trigger(availableNow=True).start()
     )
     run_available(query)

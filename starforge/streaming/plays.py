@@ -15,16 +15,18 @@ DAY_MS = 86_400_000
 
 
 def run_incremental_play_load(
-    spark: SparkSession, landing_dir: str, staged_songs: DataFrame, fact_path: str, checkpoint: str
+    spark: SparkSession, landing_dir: str, staged_songs: DataFrame, fact_path: str, checkpoint: str,
+    max_files_per_trigger: int | None = None,
 ) -> None:
     """Append the plays of newly landed log files to the play fact, once per file.
 
     Plays are matched to the static song records as in the hourly fact (a
-    stream-static left join).  The Parquet sink's commit log and the
+    stream-static left join); pass a stored staging table, which each
+    micro-batch reads, rather than a plan that parses the song files.  The Parquet sink's commit log and the
     checkpoint's file log make each file's rows appear exactly once, across
     restarts; late rows are never dropped because nothing is windowed.
     """
-    stream = read_log_stream(spark, landing_dir)
+    stream = read_log_stream(spark, landing_dir, max_files_per_trigger)
     fact = hourly.build_songplays(stream, staged_songs)
     query = (
         fact.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
@@ -34,7 +36,8 @@ def run_incremental_play_load(
 
 
 def run_plays_per_hour(
-    spark: SparkSession, landing_dir: str, changelog_path: str, checkpoint: str, allowed_lateness_days: int = 4
+    spark: SparkSession, landing_dir: str, changelog_path: str, checkpoint: str, allowed_lateness_days: int = 4,
+    max_files_per_trigger: int | None = None,
 ) -> None:
     """Maintain play counts per clock hour (event time) as files land.
 
@@ -45,7 +48,7 @@ def run_plays_per_hour(
     calendar days of the landing file and a file also holds events just
     past its own day.
     """
-    stream = read_log_stream(spark, landing_dir).where(is_play() & F.col("ts").isNotNull())
+    stream = read_log_stream(spark, landing_dir, max_files_per_trigger).where(is_play() & F.col("ts").isNotNull())
     events = stream.select(epoch_ms_to_timestamp("ts").alias("event_time"))
     delay = f"{allowed_lateness_days + 2} days"
     counts = events.withWatermark("event_time", delay).groupBy(F.window("event_time", "1 hour")).agg(

@@ -82,7 +82,7 @@ def update_sessions(
 
 def run_gap_sessions(
     spark: SparkSession, landing_dir: str, store_path: str, sessions_path: str, tombstones_path: str,
-    checkpoint: str, gap_ms: int = SESSION_GAP_MS,
+    checkpoint: str, gap_ms: int = SESSION_GAP_MS, max_files_per_trigger: int | None = None,
 ) -> None:
     spark.createDataFrame([], SESSIONS).write.mode("ignore").parquet(sessions_path)
     spark.createDataFrame([], TOMBSTONES).write.mode("ignore").parquet(tombstones_path)
@@ -95,7 +95,7 @@ def run_gap_sessions(
             new.unpersist()
 
     query = (
-        read_log_stream(spark, landing_dir).writeStream.option("checkpointLocation", checkpoint)
+        read_log_stream(spark, landing_dir, max_files_per_trigger).writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(batch).trigger(availableNow=True).start()
     )
     run_available(query)
