@@ -72,3 +72,17 @@ def test_log_dedup_and_gap_sessions(spark, data_dir, scratch):
     replay(spark, log, scratch, jobs)
     same(deduplicated_log(spark, f"{scratch}/dedup"), listening.listen_log_dedup(spark, root))
     same(current_sessions(spark, f"{scratch}/sessions", f"{scratch}/tomb"), listening.listening_sessions_by_gap(spark, root))
+
+
+def test_many_small_batches_merge_sessions_exactly(spark, data_dir, scratch):
+    root = f"{data_dir}/sf0.001"
+    log = feeds.listen_log(spark, root)
+
+    def jobs(landing):
+        run_gap_sessions(spark, landing, f"{scratch}/events", f"{scratch}/sessions", f"{scratch}/tomb",
+                         f"{scratch}/cp_s", max_files_per_trigger=12)
+
+    replay(spark, log, scratch, jobs)
+    same(current_sessions(spark, f"{scratch}/sessions", f"{scratch}/tomb"), listening.listening_sessions_by_gap(spark, root))
+    batches = spark.read.parquet(f"{scratch}/tomb").select("batch_id").distinct().count()
+    assert batches > 3
