@@ -28,11 +28,6 @@ def conform_to_schema(df: DataFrame, schema: T.StructType, by_position: bool = F
     )
 
 
-def nulls_last(c: Column) -> list[Column]:
-    """Sort keys that put nulls after every value in ascending order."""
-    return [c.isNull(), c]
-
-
 def pick_one_per_key(
     df: DataFrame, keys: Sequence[str], order: Sequence[Column], payload: Sequence[str], largest: bool = True
 ) -> DataFrame:
@@ -47,16 +42,6 @@ def pick_one_per_key(
     return df.groupBy(*keys).agg(pick).select(*keys, *[F.col(f"_pick.{p}").alias(p) for p in payload])
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Rows equal in every column counted once; nulls compare equal."""
-    return df.distinct()
-
-
-def distinct_events(log: DataFrame, ignore: Sequence[str] = ("log_file",)) -> DataFrame:
-    """Repeated deliveries of one event counted once: distinct over all columns but ``ignore``."""
-    return log.drop(*ignore).distinct()
-
-
 def dedup_keep_least(log: DataFrame, column: str = "log_file") -> DataFrame:
     """One row per distinct value of the other columns, keeping the least ``column``."""
     others = [c for c in log.columns if c != column]
@@ -75,7 +60,3 @@ def union_distinct(*frames: DataFrame) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out.distinct()
-
-
-def count_rows(df: DataFrame) -> int:
-    return df.count()

@@ -132,3 +132,15 @@ def test_appended_ids_continue_past_the_maximum(spark, scratch):
     assert len(ids) == len(set(ids)) == 10
     stage_table(spark, "ids_test.fact", spark.table("ids_test.fact").limit(0).checkpoint(eager=True))
     assert spark.table("ids_test.fact").count() == 0
+
+
+def test_strict_json_load_fails_on_a_bad_record(spark, scratch):
+    from starforge.sources.readers import load_json_strict
+
+    os.makedirs(f"{scratch}/log/2024/01")
+    with open(f"{scratch}/log/2024/01/a.json", "w") as f:
+        f.write('{"k": 1}\n{"k": \n')
+    schema = T.StructType([T.StructField("k", T.LongType())])
+    with pytest.raises(Exception):
+        load_json_strict(spark, f"{scratch}/log", schema).collect()
+    assert load_json_strict(spark, f"{scratch}/log", schema, lenient=True).where("k = 1").count() == 1
