@@ -19,7 +19,7 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 
 # Smallest shuffle partition adaptive execution may coalesce to before a partitioned write.
-PARTITIONED_WRITE_MIN_TASK_BYTES = "16KB"
+PARTITIONED_WRITE_MIN_TASK_BYTES = "1KB"
 
 
 def write_parquet_partitioned(df: DataFrame, path: str, columns: Sequence[str], mode: str = "overwrite") -> None:
