@@ -36,9 +36,17 @@ def _text(v: Column, key: str) -> Column:
     return F.try_variant_get(v, f"$.{key}", "string")
 
 
+# A decimal number written as text, optionally with an exponent.
+NUMBER_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def _number(v: Column, key: str) -> Column:
-    """A JSON number, or JSON text holding a valid number, as a double."""
-    return F.try_variant_get(v, f"$.{key}", "double")
+    """A JSON number, or JSON text holding a valid number, as a double.
+
+    Booleans, objects, lists and other text (``NaN``, ``abc``) give null.
+    """
+    text = F.try_variant_get(v, f"$.{key}", "string")
+    return F.when(text.rlike(NUMBER_TEXT), text.try_cast("double"))
 
 
 def stage_song_files(song_files: DataFrame) -> DataFrame:

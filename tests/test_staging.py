@@ -15,6 +15,7 @@ BODIES = [
     ("f.json", "   "),
     ("g.json", "[1, 2]"),
     ("h.json", "5"),
+    ("i.json", '{"song_id": "S5", "year": true, "duration": "NaN", "artist_latitude": "1e1", "artist_longitude": " 2"}'),
 ]
 
 
@@ -22,12 +23,14 @@ def test_rejects_and_staging_cover_every_file(spark):
     files = spark.createDataFrame(BODIES, "path string, body string")
     staged = {r.path: r for r in stage_song_files(files).collect()}
     rejected = {r.path: r.body_chars for r in song_file_rejects(files).collect()}
-    assert set(staged) == {"a.json", "b.json", "c.json"}
+    assert set(staged) == {"a.json", "b.json", "c.json", "i.json"}
     assert rejected == {"d.json": 27, "e.json": 0, "f.json": 3, "g.json": 6, "h.json": 1}
     a, b, c = staged["a.json"], staged["b.json"], staged["c.json"]
     assert (a.title, a.year, a.duration, a.artist_location, a.artist_latitude, a.num_songs) == ("T", 1990, 200.5, "", None, 1)
     assert (b.title, b.year, b.duration) == (None, 1991, 231.5)
     assert (c.title, c.year, c.artist_id) == ("Niño", 1999, None)
+    i = staged["i.json"]
+    assert (i.year, i.duration, i.artist_latitude, i.artist_longitude) == (None, None, 10.0, None)
 
 
 def test_declared_document_reader_takes_only_json_numbers(spark):
