@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starforge.functions.keys import hash_play_key
 from starforge.functions.time import epoch_ms_to_second, epoch_ms_to_timestamp, week_start_monday
-from starforge.operators.relational import dedup_keep_least, pick_one_per_key
+from starforge.operators.relational import dedup_keep_least
 from starforge.operators.sequences import hour_bucket, sequence_context
 from starforge.plans.music import CHURN_PAGE, is_play, signed_in, unique_events
 from starforge.session import checkpoint_root, run_folder
