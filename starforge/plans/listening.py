@@ -17,7 +17,7 @@ from starforge.operators.sequences import hour_bucket, sequence_context
 from starforge.plans.music import CHURN_PAGE, is_play, signed_in, unique_events
 from starforge.session import checkpoint_root, run_folder
 from starforge.sources import feeds, schemas
-from starforge.sources.staging import song_file_rejects, stage_listen_events, stage_song_files
+from starforge.sources.staging import set_aside_rejects, song_file_rejects, stage_listen_events, stage_song_files
 from starforge.sources.writers import reset_tables, stage_table
 
 SESSION_GAP_MS = 30 * 60 * 1000
@@ -372,9 +372,9 @@ def approx_session_length_quantiles(spark: SparkSession, root: str, accuracy: in
 
 # Staging as tables.
 
-def _staging_table(spark: SparkSession, name: str, schema, rows: DataFrame) -> DataFrame:
+def _staging_table(spark: SparkSession, name: str, schema, rows: DataFrame, location: str | None = None) -> DataFrame:
     """Create a staging table with its declared types, replace its rows, and return it."""
-    location = run_folder(spark, name)
+    location = location or run_folder(spark, name)
     database = "staging_" + location.rsplit("-", 1)[-1]
     reset_tables(spark, database, location, {name: schema})
     stage_table(spark, f"`{database}`.`{name}`", rows)
@@ -386,7 +386,11 @@ def stage_listen_events_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stage_song_files_table(spark: SparkSession, root: str) -> DataFrame:
-    return _staging_table(spark, "stage_song_files", schemas.STAGE_SONG_FILES, stage_song_files(feeds.song_files(spark, root)))
+    """Stage every song file that is one JSON object; list the others beside the table."""
+    files = feeds.song_files(spark, root)
+    location = run_folder(spark, "stage_song_files")
+    set_aside_rejects(files, f"{location}/song_file_rejects")
+    return _staging_table(spark, "stage_song_files", schemas.STAGE_SONG_FILES, stage_song_files(files), location)
 
 
 def song_file_rejects_table(spark: SparkSession, root: str) -> DataFrame:
