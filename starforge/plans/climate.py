@@ -113,8 +113,9 @@ def run_climate_pipeline(
         temperatures = build_temperatures(temps_raw)
         locations = build_locations(temps_raw)
         dates = build_dates(storms, temps_raw)
-        rows = quality_report(storms, locations, dates).collect()
-        report = spark.createDataFrame(rows, quality_report(storms, locations, dates).schema)
+        checks = quality_report(storms, locations, dates)
+        rows = checks.collect()
+        report = spark.createDataFrame(rows, checks.schema)
         passed = all(r["passed"] for r in rows)
         paths = {}
         if passed:

@@ -74,3 +74,29 @@ def test_passing_checks_write_all_four_tables(spark, scratch):
     again = climate.run_climate_pipeline(spark, storms, temps_frame(spark, TEMPS), f"{scratch}/model")
     assert again.passed
     assert spark.read.parquet(f"{scratch}/model/storms").first().damage_property == 5000.0
+
+
+def test_climate_job_from_landed_csv_files(spark, scratch):
+    import gzip
+
+    # Storm and temperature files made up for the test; the second storm file has the columns in another order.
+    os.makedirs(f"{scratch}/storms")
+    header = ",".join(schemas.STORM_EVENT_COLUMNS)
+    row = {c: "" for c in schemas.STORM_EVENT_COLUMNS}
+    row.update({"BEGIN_YEARMONTH": "201902", "BEGIN_DAY": "3", "EVENT_ID": "1", "STATE": "TEXAS ", "YEAR": "2019",
+                "EVENT_TYPE": "Hail", "DAMAGE_PROPERTY": "$1,250K"})
+    with gzip.open(f"{scratch}/storms/2019.csv.gz", "wt") as f:
+        f.write(header + "\n" + ",".join(f'"{row[c]}"' if row[c] else "" for c in schemas.STORM_EVENT_COLUMNS) + "\n")
+    with open(f"{scratch}/temps.csv", "w") as f:
+        f.write("dt,AverageTemperature,AverageTemperatureUncertainty,State,Country\n2019-02-01,5.5,0.2,Texas,United States\n")
+    build = climate.climate_star_schema_from_files(spark, f"{scratch}/storms/*.csv.gz", f"{scratch}/temps.csv",
+                                                   f"{scratch}/model")
+    assert build.passed
+    storm = spark.read.parquet(f"{scratch}/model/storms").first()
+    assert storm.damage_property == 1_250_000.0 and storm.location_id == "c2010d3607b53e99abbcf41bea5608a1"
+    with gzip.open(f"{scratch}/storms/2020.csv.gz", "wt") as f:
+        f.write(",".join(reversed(schemas.STORM_EVENT_COLUMNS)) + "\n")
+    with pytest.raises(Exception):
+        climate.climate_star_schema_from_files(spark, f"{scratch}/storms/*.csv.gz", f"{scratch}/temps.csv",
+                                               f"{scratch}/model2")
+    assert not os.path.exists(f"{scratch}/model2")
