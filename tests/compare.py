@@ -37,6 +37,43 @@ def normalize(rows, digits: int = 6) -> Counter:
     return Counter(tuple(_norm(v, digits) for v in r) for r in rows)
 
 
-def diff(spark_rows, other_rows, digits: int = 6) -> tuple[Counter, Counter]:
+def _exact_part(row: tuple) -> tuple:
+    return tuple("<float>" if isinstance(v, float) else v for v in row)
+
+
+def _close(x: tuple, y: tuple, rel: float, step: float) -> bool:
+    """Equal apart from floats one rounding step (or a relative ``rel``) apart."""
+    for u, v in zip(x, y):
+        if isinstance(u, float) and isinstance(v, float):
+            if not (u == v or abs(u - v) <= 1.01 * step + rel * max(1.0, abs(u), abs(v))):
+                return False
+        elif u != v:
+            return False
+    return True
+
+
+def diff(spark_rows, other_rows, digits: int = 6, rel: float = 1e-9) -> tuple[Counter, Counter]:
+    """Rows only in the first and only in the second input, as multisets.
+
+    Values are first compared rounded; rows left over are then paired by
+    their non-float fields and accepted when their floats agree within
+    ``rel`` (rounding alone can split two nearly equal values).
+    """
     a, b = normalize(spark_rows, digits), normalize(other_rows, digits)
-    return a - b, b - a
+    extra, missing = a - b, b - a
+    if not extra or not missing:
+        return extra, missing
+    pool: dict[tuple, list] = {}
+    for row, n in missing.items():
+        pool.setdefault(_exact_part(row), []).extend([row] * n)
+    still_extra = Counter()
+    for row, n in extra.items():
+        for _ in range(n):
+            candidates = pool.get(_exact_part(row), [])
+            match = next((i for i, other in enumerate(candidates) if _close(row, other, rel, 10.0 ** -digits)), None)
+            if match is None:
+                still_extra[row] += 1
+            else:
+                candidates.pop(match)
+    still_missing = Counter(r for rows in pool.values() for r in rows)
+    return still_extra, still_missing
