@@ -69,10 +69,14 @@ def append_new_events(spark: SparkSession, batch: DataFrame, batch_id: int, path
         nearby = read_store(spark, path).where(in_days).select(*KEY, "batch_id")
         earlier = nearby.where(F.col("batch_id") < batch_id).select(*KEY)
         new = unique.join(earlier, KEY, "left_anti").withColumn("batch_id", F.lit(batch_id).cast("long")).persist()
-        new.count()
+        if new.count() == 0:
+            return new
         mine = nearby.where(F.col("batch_id") == batch_id).select(*KEY)
-        to_write = new.join(mine, KEY, "left_anti")
-        write_parquet_partitioned(to_write.select(*STORE_SCHEMA.fieldNames()), path, ["event_day"], mode="append")
+        to_write = new.join(mine, KEY, "left_anti").persist()
+        # An empty partitioned append would leave a file without a partition folder; skip it.
+        if not to_write.isEmpty():
+            write_parquet_partitioned(to_write.select(*STORE_SCHEMA.fieldNames()), path, ["event_day"], mode="append")
+        to_write.unpersist()
         return new
     finally:
         unique.unpersist()

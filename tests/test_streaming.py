@@ -84,5 +84,5 @@ def test_many_small_batches_merge_sessions_exactly(spark, data_dir, scratch):
 
     replay(spark, log, scratch, jobs)
     same(current_sessions(spark, f"{scratch}/sessions", f"{scratch}/tomb"), listening.listening_sessions_by_gap(spark, root))
-    batches = spark.read.parquet(f"{scratch}/tomb").select("batch_id").distinct().count()
+    batches = spark.read.parquet(f"{scratch}/sessions").select("batch_id").distinct().count()
     assert batches > 3
