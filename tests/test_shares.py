@@ -18,3 +18,12 @@ def test_seasonal_shares_sum_to_one_per_type(spark, data_dir):
     df = storms.storm_seasonality_by_type(spark, f"{data_dir}/odd")
     sums = df.groupBy("event_type").agg(F.sum("share").alias("s")).collect()
     assert sums and all(abs(r.s - 1.0) < 1e-9 for r in sums)
+
+
+def test_retention_starts_at_one(spark, data_dir):
+    from starforge.plans import listening
+
+    df = listening.user_retention_weekly(spark, f"{data_dir}/sf0.01")
+    first = df.where("week_offset = 0").collect()
+    assert first and all(r.retention == 1.0 and r.active_users == r.cohort_size for r in first)
+    assert df.where((F.col("retention") <= 0) | (F.col("retention") > 1)).count() == 0
