@@ -172,6 +172,29 @@ def _cut_snippets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             ])
 
 
+def _digests(with_bytes: bool):
+    """Sizes and digest of each text without its spans, and what is left if asked for."""
+    def work(batch: pa.RecordBatch) -> list:
+        size, removed, runs, digests, left = [], [], [], [], []
+        all_spans = batch.column("spans").to_pylist() if "spans" in batch.schema.names else [()] * batch.num_rows
+        for body, spans in zip(batch.column("text"), all_spans):
+            data, at, cut, n, rest = body.as_py().encode(), 0, 0, 0, []
+            for span in spans:
+                if span["start"] > at or not n:
+                    rest.append(data[at : span["start"]])
+                    n += 1
+                    at = span["start"]
+                cut += max(0, span["end"] - at)
+                at = max(at, span["end"])
+            data_left = b"".join([*rest, data[at:]])
+            size.append(len(data)), removed.append(cut), runs.append(n)
+            digests.append(hashlib.sha256(data_left).hexdigest())
+            left.append(data_left if with_bytes else None)
+        return [*(pa.array(x, pa.int64()) for x in (size, removed, runs)), pa.array(digests, pa.string()), pa.array(left, pa.binary())]
+
+    return work
+
+
 def remove_repeated_passages(docs: DataFrame, text: str = "text", length: int = 400, keep: list[str] | None = None,
                              cleaned: str | None = None) -> DataFrame:
     """Add ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs) and ``kept_sha256`` (digest of what is left).
@@ -200,13 +223,16 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", length: int =
 
     found = tables.stored(texts.select("row", "text").mapInArrow(anchors, "row long, start long, before long, size long, anchor long, content long"),
                           "snippets")
+    twice = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    found = tables.stored(found.join(twice, "anchor"), "repeated-snippets")
     distinct = found.groupBy("anchor", "content").agg(F.count("*").alias("copies"), F.min(F.struct("row", "start", "before", "size")).alias("at"))
-    distinct = tables.stored(distinct, "distinct-snippets")
     several = distinct.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1").select("anchor")
     asked = distinct.join(several, "anchor").groupBy(F.col("at.row").alias("row")).agg(
         F.collect_list(F.struct("at.start", "at.before", "at.size", "anchor", "content")).alias("asked"))
-    snippets = texts.select("row", "text").join(asked.hint("shuffle_hash"), "row").mapInArrow(
-        _cut_snippets, "anchor long, content long, before long, bytes binary")
+    # Most texts repeat nothing; only the others move, and only once in full.
+    needed = found.select("row").distinct().join(asked, "row", "left")
+    bodies = tables.stored(texts.select("row", "text").join(needed.hint("shuffle_hash"), "row"), "texts-with-repeats")
+    snippets = bodies.where("asked is not null").mapInArrow(_cut_snippets, "anchor long, content long, before long, bytes binary")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: list[tuple[np.ndarray, np.ndarray]] = []
@@ -235,31 +261,15 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", length: int =
         F.coalesce(at_column + F.col("high"), F.col("start") + F.col("size")).alias("end"))
     spans = covered.groupBy("row").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
 
-    def start():
-        def work(batch: pa.RecordBatch) -> list:
-            size, removed, runs, digests, left = [], [], [], [], []
-            for body, spans in zip(batch.column("text"), batch.column("spans")):
-                data, at, cut, n, rest = body.as_py().encode(), 0, 0, 0, []
-                for span in spans.as_py() or ():
-                    if span["start"] > at or not n:
-                        rest.append(data[at : span["start"]])
-                        n += 1
-                        at = span["start"]
-                    cut += max(0, span["end"] - at)
-                    at = max(at, span["end"])
-                rest.append(data[at:])
-                size.append(len(data)), removed.append(cut), runs.append(n)
-                left.append(b"".join(rest))
-                digests.append(hashlib.sha256(left[-1]).hexdigest())
-            numbers = [pa.array(x, pa.int64()) for x in (size, removed, runs)]
-            return [*numbers, pa.array(digests, pa.string())] + ([pa.array(left, pa.binary())] if cleaned else [])
-
-        return work
-
+    digests = "n_bytes long, n_removed long, n_spans long, kept_sha256 string, _left binary"
     names = [f"_{i}_kept" for i in range(len(kept))]
-    columns = "n_bytes long, n_removed long, n_spans long, kept_sha256 string" + (f", `{cleaned}` binary" if cleaned else "")
-    done = arrow_text.annotate(texts.join(spans.hint("shuffle_hash"), "row", "left"), columns, start, names)
-    return done.select(*(F.col(n).alias(c) for n, c in zip(names, kept)), *(c for c in done.columns if c not in names))
+    cut = arrow_text.annotate(bodies.join(spans.hint("shuffle_hash"), "row"), digests, lambda: _digests(cleaned is not None), ["row"])
+    cut = cut.dropDuplicates(["row"]).select("row", *(F.col(c).alias(f"cut_{c}") for c in ("n_removed", "n_spans", "kept_sha256", "_left")))
+    whole = arrow_text.annotate(texts, digests, lambda: _digests(cleaned is not None), ["row", *names]).join(cut, "row", "left")
+    changed = F.col("cut_n_removed").isNotNull()
+    pick = lambda c: F.when(changed, F.col(f"cut_{c}")).otherwise(F.col(c))
+    return whole.select(*(F.col(n).alias(c) for n, c in zip(names, kept)), "n_bytes", *(pick(c).alias(c) for c in ("n_removed", "n_spans", "kept_sha256")),
+                        *([pick("_left").alias(cleaned)] if cleaned else []))
 
 
 def document_repeats(spark: SparkSession, root: str) -> DataFrame:
