@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
 BLOCK_BYTES = 1 << 18
+BATCH_ROWS = 512
 MULTIPLIER = 0x9E3779B97F4A7C15
 INVERSE = pow(MULTIPLIER, -1, 1 << 64)
 
@@ -176,8 +177,9 @@ def annotate(docs: DataFrame, columns: str, start: Callable[[], Callable[[pa.Rec
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = start()
-        for batch in batches:
-            if batch.num_rows:
+        for whole in batches:
+            for k in range(0, whole.num_rows, BATCH_ROWS):
+                batch = whole.slice(k, BATCH_ROWS)
                 columns = [batch.column(f.name) for f in kept] + [pa.array(a) for a in work(batch)]
                 yield pa.RecordBatch.from_arrays(columns, names=[f.name for f in kept] + new.fieldNames())
 

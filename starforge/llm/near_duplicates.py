@@ -13,10 +13,10 @@ similarities are high, and cheap enough to test every meeting.  Pairs that pass
 are confirmed on the full sets.
 
 Texts with equal sets are one node from the start.  Then every bucket is
-compared with its first member, which joins the bulk of large groups with one
+compared with one central member, which joins the bulk of large groups with one
 comparison for each member.  After that only texts that are not in their
 bucket's largest group so far are compared with the others in the bucket.  No
-bucket is capped.  With 48 bands of 6 values a pair at a similarity of 0.8 is
+bucket is capped.  With 36 bands of 5 values a pair at a similarity of 0.8 is
 missed with a chance below one in a million.
 
 Null and empty texts, and texts without words, have an empty set and are linked
@@ -26,6 +26,7 @@ with nothing.  Repeated rows are copies of each other.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +36,7 @@ from pyspark.sql import functions as F
 from starforge.llm import arrow_text, tables
 from starforge.llm.components import connected_components
 
-BANDS, BAND_VALUES = 48, 6
+BANDS, BAND_VALUES = 36, 5
 SKETCH_BITS = 1024
 _FACTORS, _SHIFTS = np.random.default_rng(7).integers(1, 2**63, size=(2, BANDS * BAND_VALUES), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -78,11 +79,11 @@ def signatures(row: np.ndarray, hashes: np.ndarray, rows: int) -> tuple[np.ndarr
     return keys.view(np.int64), bands.view(np.int64), sketch
 
 
-def most_different_bits(percent: int, slack: float = 0.2) -> int:
+def most_different_bits(percent: int, slack: float = 0.15) -> int:
     """Bits in which sketches may differ for a pair that could be similar enough.
 
     Of k values a share of ``1 - similarity`` differs, and each of those flips
-    a bit in both sketches.  ``slack`` is more than seven standard deviations.
+    a bit in both sketches.  ``slack`` is five standard deviations.
     """
     flips = 2 * BANDS * BAND_VALUES * (1 - percent / 100 + slack)
     return math.ceil(SKETCH_BITS / 2 * (1 - math.exp(-2 * flips / SKETCH_BITS)))
@@ -126,6 +127,43 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) ->
     return arrow_text.annotate(pairs.join(side("a"), "a").join(side("b"), "b"), "alike boolean", start, ["a", "b"]).where("alike").select("a", "b")
 
 
+def _in_blocks(texts: DataFrame, side: str, size: int = 128) -> DataFrame:
+    """Texts of every group in arrays of about ``size``."""
+    count = texts.groupBy("group").agg(F.ceil(F.count("*") / size).alias("blocks"))
+    return texts.join(count, "group").groupBy("group", F.pmod(F.xxhash64("_set"), "blocks").alias(f"block_{side}")).agg(
+        F.collect_list(F.struct("_set", "_sketch", "_text")).alias(side))
+
+
+def _links_between(blocks: DataFrame, words: int, percent: int) -> DataFrame:
+    """Confirmed links between the two arrays of every row; pairs are formed and dropped within the task."""
+    limit = most_different_bits(percent)
+
+    def read(texts: pa.StructScalar) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+        texts, sets = texts.values, []
+        sketch = texts.field("_sketch").flatten().to_numpy().reshape(len(texts), -1)
+        for block in arrow_text.text_blocks(texts.field("_text")):
+            row, hashes = shingles(block, words)
+            sets += np.split(hashes, np.searchsorted(row, np.arange(1, block.rows)))
+        return texts.field("_set").to_numpy(), sketch, sets
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(batch.num_rows):
+                (names, sketch, sets), (others, other_sketch, other_sets) = read(batch.column("a")[k]), read(batch.column("b")[k])
+                found = []
+                for i, own in enumerate(sets):
+                    for j in np.flatnonzero(np.bitwise_count(other_sketch ^ sketch[i]).sum(axis=1) <= limit):
+                        n, m = len(own), len(other_sets[j])
+                        if 100 * min(n, m) >= percent * max(n, m):
+                            both = len(np.intersect1d(own, other_sets[j], assume_unique=True))
+                            if 100 * both >= percent * (n + m - both):
+                                found.append((names[i], others[j]))
+                a, b = np.array(found, dtype=np.int64).reshape(-1, 2).T
+                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+
+    return blocks.select("a", "b").mapInArrow(run, "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80,
                     keep: list[str] | None = None) -> DataFrame:
     """Add ``n_shingles``, ``component_id`` (least id of the group) and ``keeper``; one row out for each row in.
@@ -140,14 +178,17 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     # Written with its row numbers, which are then the same for every later reader.
     signed = tables.stored(_signed_texts(plain, "_text", words), "signed-texts")
 
-    nodes = signed.where("_n > 0").groupBy("_set").agg(F.min("_row").alias("_row"))
-    node = signed.join(nodes.select("_row"), "_row", "left_semi")
-    members = node.select(F.col("_set").alias("node"), F.explode("_bands").alias("band"))
-    shared = members.groupBy("band").agg(F.min("node").alias("head"), F.count("*").alias("n")).where("n > 1").select("band", "head")
+    nodes = tables.stored(signed.where("_n > 0").groupBy(F.col("_set").alias("node")).agg(F.min("_row").alias("_row")), "distinct-sets")
+    members = signed.select("_row", "_bands").join(nodes, "_row").select("node", F.explode("_bands").alias("band"))
+    shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
     buckets = tables.stored(members.join(shared, "band"), "buckets")
-    met = buckets.select("node").distinct()
-    texts = tables.stored(node.select("_set", "_n", "_sketch", "_text").join(met.withColumnRenamed("node", "_set").hint("shuffle_hash"), "_set"),
-                          "texts-in-buckets")
+    # The text that meets most others is nearest to all of a group, often the original of its copies.
+    sizes = buckets.groupBy("band").agg(F.count("*").alias("size"))
+    weight = buckets.join(sizes, "band").groupBy("node").agg(F.sum("size").alias("weight"))
+    heads = buckets.join(weight, "node").groupBy("band").agg(F.max(F.struct("weight", "node"))["node"].alias("head"))
+    met = buckets.select("node").distinct().join(nodes, "node").select("_row")
+    # The only time that texts move; those that meet no other stay where they are.
+    texts = tables.stored(signed.select("_row", "_set", "_n", "_sketch", "_text").join(met.hint("shuffle_hash"), "_row"), "texts-in-buckets")
 
     sketches = texts.select(F.col("_set").alias("node"), F.col("_n").alias("n"), F.col("_sketch").alias("sketch"))
     limit = most_different_bits(percent)
@@ -158,7 +199,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     side = lambda s: sketches.select(F.col("node").alias(s), F.col("n").alias(f"n_{s}"), F.col("sketch").alias(f"sketch_{s}"))
     alike = likely(F.col("n_a"), F.col("n_b"), F.col("sketch_a"), F.col("sketch_b"))
-    first = buckets.where("node <> head").select(F.col("head").alias("a"), F.col("node").alias("b")).distinct()
+    first = buckets.join(heads, "band").where("node <> head").select(F.col("head").alias("a"), F.col("node").alias("b")).distinct()
     first = first.join(side("a"), "a").join(side("b"), "b").where(alike).select("a", "b")
     links = tables.stored(_confirmed(first, texts, words, percent), "first-links")
 
@@ -170,13 +211,18 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     member = lambda s: open_buckets.select("band", F.col("node").alias(s), F.col("root").alias(f"root_{s}"), F.col("n").alias(f"n_{s}"),
                                            F.col("sketch").alias(f"sketch_{s}"), F.col("largest").alias(f"largest_{s}"))
     outside, others = member("a").where("root_a <> largest_a"), member("b")
-    # Two members outside the largest group meet once, each of them meets all of the largest group.
-    once = (F.col("root_b") == F.col("largest_b")) | (F.col("a") < F.col("b"))
-    rest = outside.join(others, (outside["band"] == others["band"]) & (F.col("root_a") != F.col("root_b")) & once & alike)
-    more = _confirmed(rest.select("a", "b").distinct(), texts, words, percent)
+    among = outside.join(others, (outside["band"] == others["band"]) & (F.col("root_a") != F.col("root_b")) & (F.col("root_b") != F.col("largest_b"))
+                         & (F.col("a") < F.col("b")) & alike)
+    more = _confirmed(among.select("a", "b").distinct(), texts, words, percent)
+    # A large group may meet many texts that are just not similar enough, so those are compared block by block.
+    body = texts.select("_set", "_sketch", "_text")
+    near = outside.select(F.col("largest_a").alias("group"), F.col("a").alias("_set")).distinct()
+    inside = placed.select(F.col("root").alias("group"), F.col("node").alias("_set")).distinct().join(near.select("group").distinct(), "group")
+    blocks = _in_blocks(near.join(body, "_set"), "a").join(_in_blocks(inside.join(body, "_set"), "b"), "group")
+    more = more.unionAll(_links_between(blocks.repartition("group", "block_a", "block_b"), words, percent))
 
     roots = connected_components(links.unionAll(more))
-    grouped = nodes.select(F.col("_set").alias("node")).join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root"))
+    grouped = nodes.join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root"))
     ids = signed.where("_n > 0").groupBy(F.col("_set").alias("node")).agg(
         F.min("_id").alias("id"), F.min(F.struct(F.col("_id").isNull().alias("no_id"), "_id", "_row")).alias("best"))
     ids = tables.stored(grouped.join(ids, "node"), "groups")
