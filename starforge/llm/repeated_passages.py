@@ -223,7 +223,8 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", length: int =
 
     found = tables.stored(texts.select("row", "text").mapInArrow(anchors, "row long, start long, before long, size long, anchor long, content long"),
                           "snippets")
-    twice = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    # Written first, so that the join reads two plain shuffles and a hot anchor can be split.
+    twice = tables.stored(found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "repeated-anchors")
     found = tables.stored(found.join(twice, "anchor"), "repeated-snippets")
     distinct = found.groupBy("anchor", "content").agg(F.count("*").alias("copies"), F.min(F.struct("row", "start", "before", "size")).alias("at"))
     several = distinct.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1").select("anchor")
