@@ -34,6 +34,7 @@ BEGIN, END, SPACE = 0xFE, 0xFF, 0x20
 #: Word key of the end token.
 END_TOKEN = np.int64(-1)
 GRAM, WORD = 0, 1
+SCALE = 10_000_000
 
 
 class _Symbols:
@@ -69,6 +70,13 @@ def _counted(keys: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return distinct, np.bincount(place, weights=weight, minlength=len(distinct)).astype(np.int64)
 
 
+def _merged(pairs: list[tuple[np.ndarray, np.ndarray]], most: int = 0) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Counts of the same keys added up, once more than ``most`` entries wait after the first."""
+    if sum(len(keys) for keys, _ in pairs[1:]) <= most:
+        return pairs
+    return [_counted(*map(np.concatenate, zip(*pairs)))]
+
+
 def _count_shard(order: int):
     """What a shard holds, and how often in training documents."""
     def count(key: tuple, table: pa.Table) -> pa.Table:
@@ -78,7 +86,8 @@ def _count_shard(order: int):
             symbols, own = _Symbols(block, order), learned[block.first_row : block.first_row + block.rows]
             found[GRAM].append(_counted(symbols.keys, own[symbols.row]))
             found[WORD].append(_counted(symbols.word_keys(), own[symbols.words.row]))
-        parts = {kind: _counted(*map(np.concatenate, zip(*pairs))) for kind, pairs in found.items()}
+            found = {kind: _merged(pairs, 1_000_000) for kind, pairs in found.items()}
+        parts = {kind: _merged(pairs)[0] for kind, pairs in found.items()}
         kinds = np.repeat(np.array(list(parts), dtype=np.int8), [len(k) for k, _ in parts.values()])
         return pa.table({"shard": np.full(len(kinds), key[0].as_py(), dtype=np.int32), "kind": kinds,
                          "key": np.concatenate([k for k, _ in parts.values()]), "learned": np.concatenate([n for _, n in parts.values()])})
@@ -124,7 +133,7 @@ def escape_probabilities(keys: np.ndarray, learned: np.ndarray, order: int, pair
     return score
 
 
-def _score_shard(order: int):
+def _score_shard(order: int, tokens: float):
     """Look up every predicted byte and every word of a shard and add up by document."""
     def score(key: tuple, docs: pa.Table, values: pa.Table) -> pa.Table:
         kind = values.column("kind").to_numpy()
@@ -133,8 +142,9 @@ def _score_shard(order: int):
             own = np.flatnonzero(kind == k)
             keys = values.column("key").to_numpy()[own]
             rank = np.argsort(keys)
-            known[k] = keys[rank], values.column("value").to_numpy()[own][rank], values.column("known").to_numpy()[own][rank]
-        (grams, gram_score, _), (words, word_score, word_known) = known[GRAM], known[WORD]
+            known[k] = keys[rank], values.column("value").to_numpy()[own][rank]
+        (grams, gram_score), (words, learned) = known[GRAM], known[WORD]
+        word_score, word_known = np.log10((learned.astype(np.float64) + 1) / tokens), learned > 0
         end = np.searchsorted(words, END_TOKEN)
         sums = []
         for block in arrow_text.text_blocks(docs.column("text")):
@@ -143,7 +153,7 @@ def _score_shard(order: int):
             add = lambda row, weight: np.bincount(row, weights=weight, minlength=block.rows)
             sums.append((symbols.words.counts + 1, add(symbols.words.row, word_known[place]).astype(np.int64) + int(word_known[end]),
                          add(symbols.words.row, word_score[place]) + word_score[end],
-                         add(symbols.row, gram_score[np.searchsorted(grams, symbols.keys)])))
+                         add(symbols.row, gram_score[np.searchsorted(grams, symbols.keys)]) / SCALE))
         n_tokens, n_known, base, model = map(np.concatenate, zip(*sums))
         return pa.table({"doc_id": docs.column("doc_id"), "held_out": docs.column("held_out"), "n_tokens": n_tokens,
                          "n_known": n_known, "base_score": base, "score": model})
@@ -151,7 +161,7 @@ def _score_shard(order: int):
     return score
 
 
-def score_texts(docs: DataFrame, held_out: Column, order: int = 5, shard_bytes: int = 32 << 20) -> DataFrame:
+def score_texts(docs: DataFrame, held_out: Column, order: int = 5, shard_bytes: int = 16 << 20) -> DataFrame:
     """Learn from the documents that are not held out and score all of them.
 
     Returns ``doc_id``, ``held_out``, ``n_tokens`` (words and the end),
@@ -171,8 +181,8 @@ def score_texts(docs: DataFrame, held_out: Column, order: int = 5, shard_bytes:
     words = counts.where(F.col("kind") == WORD)
     tokens = words.agg(F.sum("learned").alias("n"), F.count_if(F.col("learned") > 0).alias("kinds")).first()
     train_tokens, kinds = tokens["n"] or 0, tokens["kinds"]
-    word_scores = words.select("kind", "key", F.log10((F.col("learned") + 1) / F.lit(float(train_tokens + kinds + 1))).alias("value"),
-                               (F.col("learned") > 0).alias("known"))
+    # A word's count and a byte string's log10 probability (in steps of 1e-7) both travel as whole numbers.
+    word_counts = words.select("kind", "key", F.col("learned").alias("value"))
 
     grams = counts.where(F.col("kind") == GRAM).select("key", "learned")
     pairs = np.zeros((256, 256))
@@ -183,13 +193,13 @@ def score_texts(docs: DataFrame, held_out: Column, order: int = 5, shard_bytes:
     def subtree(table: pa.Table) -> pa.Table:
         keys = table.column("key").to_numpy()
         score = escape_probabilities(keys, table.column("learned").to_numpy(), order, pairs)
-        return pa.table({"kind": np.full(len(keys), GRAM, dtype=np.int8), "key": keys, "value": score, "known": np.ones(len(keys), dtype=bool)})
+        return pa.table({"kind": np.full(len(keys), GRAM, dtype=np.int8), "key": keys, "value": np.rint(score * SCALE).astype(np.int64)})
 
     ending = F.shiftright("key", 8).bitwiseAND(0xFFFF)
-    gram_scores = grams.groupBy(ending.alias("ending")).applyInArrow(subtree, "kind byte, key long, value double, known boolean")
-    values = held.select("shard", "kind", "key").join(gram_scores.unionByName(word_scores), ["kind", "key"])
+    gram_scores = grams.groupBy(ending.alias("ending")).applyInArrow(subtree, "kind byte, key long, value long")
+    values = held.select("shard", "kind", "key").join(gram_scores.unionByName(word_counts), ["kind", "key"])
     scored = dealt.groupBy("shard").cogroup(values.groupBy("shard")).applyInArrow(
-        _score_shard(order), "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
+        _score_shard(order, train_tokens + kinds + 1.0), "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
     )
     return scored.withColumn("train_tokens", F.lit(train_tokens).cast("long"))
 
