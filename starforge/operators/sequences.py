@@ -44,7 +44,8 @@ def sequence_context(
     the first order column).  ``order`` should be a total order within a key.
     """
     b = "_bucket"
-    data = df.withColumn(b, bucket)
+    # Dealt out explicitly: after a join on the key alone, Spark would keep all rows of a key in one task.
+    data = df.withColumn(b, bucket).repartition(key, b)
     order_cols = [F.col(c) for c in order]
     w = Window.partitionBy(key, b).orderBy(*order_cols)
     w_run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -53,7 +53,7 @@ def listen_log_dedup(spark: SparkSession, root: str) -> DataFrame:
 def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
     """Per landing file: rows, rows without ts, rows of earlier days and the largest lateness."""
     log = _log(spark, root)
-    file_date = F.to_date(F.regexp_extract("log_file", r"(\d{4}-\d{2}-\d{2})-events", 1), "yyyy-MM-dd")
+    file_date = F.try_to_date(F.regexp_extract("log_file", r"(\d{4}-\d{2}-\d{2})-events", 1), "yyyy-MM-dd")
     event_date = F.to_date(epoch_ms_to_timestamp("ts"))
     days_late = F.datediff(F.col("file_date"), F.col("event_date"))
     return (
@@ -353,11 +353,11 @@ def user_retention_weekly(spark: SparkSession, root: str) -> DataFrame:
 
 # Approximate reports.
 
-def approx_listeners_per_artist(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """Distinct listeners per artist by HyperLogLog++ (about 1% error), exact play counts."""
+def approx_listeners_per_artist(spark: SparkSession, root: str, log2_buckets: int = 14) -> DataFrame:
+    """Distinct listeners per artist by a HyperLogLog sketch (exact for a few listeners, else about 1% off), exact play counts."""
     p = _log(spark, root).where(is_play() & F.col("artist").isNotNull())
     return p.groupBy("artist").agg(
-        F.approx_count_distinct(_listener(), rsd).alias("listeners_estimate"), F.count(F.lit(1)).alias("plays")
+        F.hll_sketch_estimate(F.hll_sketch_agg(_listener(), log2_buckets)).alias("listeners_estimate"), F.count(F.lit(1)).alias("plays")
     )
 
 

@@ -20,6 +20,7 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.sources.partitionOverwriteMode": "static",
 }
 
@@ -38,8 +39,9 @@ def build_session(master: str | None = None, app_name: str = "starforge", **conf
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Pin an existing session to UTC; calendar parts depend on it."""
+    """Pin an existing session to UTC, on which calendar parts depend, and let it split hot keys before a grouping."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
     return spark
 
 

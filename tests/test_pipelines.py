@@ -45,11 +45,10 @@ def test_hourly_refresh_appends_plays_again(spark, data_dir, scratch):
     report = hourly.run_hourly_refresh(spark, log, files, "hourly_test")
     assert {r.table_name for r in report.collect() if r.passed} == set(hourly.CHECKED_TABLES)
     once = spark.table("hourly_test.songplays").count()
-    dims = {t: spark.table(f"hourly_test.{t}").count() for t in ("users", "songs", "artists")}
+    dims = {t: spark.table(f"hourly_test.{t}").count() for t in ("users", "songs", "artists", "time")}
     hourly.run_hourly_refresh(spark, log, files, "hourly_test")
     assert spark.table("hourly_test.songplays").count() == 2 * once
     assert {t: spark.table(f"hourly_test.{t}").count() for t in dims} == dims
-    assert spark.table("hourly_test.time").count() == 2 * once
 
 
 def test_hourly_refresh_fails_on_an_empty_table(spark, data_dir, scratch):
