@@ -3,7 +3,7 @@
 Five steps, each over everything the one before kept: texts are cleaned line
 by line and bad ones go, one document of each group of near copies stays,
 documents that hold benchmark passages go, secrets are blacked out, and
-toxic text is mixed out by rates.  Every step is written as Parquet under the
+toxic documents go while the others are mixed by rates.  Every step is written as Parquet under the
 shared checkpoint folder and read again, so a lost executor costs one step's
 tasks at most.
 
@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from starforge.llm import benchmark_overlap, line_cleaning, near_duplicates, secret_scan, source_mixing, tables
 
-#: Documents below this rate would be used less than every other time and are left out.
-LEAST_RATE = 0.5
+#: Toxic documents leave as a whole; good and poor ones stay and share the tokens like this.
+MIXING = source_mixing.MixingPlan(weights={"good": 0.9, "poor": 0.1}, left_out="toxic")
 
 
 def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,8 +43,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    rated = source_mixing.mix_sources(docs, docs, tables.read_table(spark, sf_dir, "labels"))
-    return rated.where(F.col("rate") >= LEAST_RATE).select(*docs.columns, "rate")
+    rated = source_mixing.mix_sources(docs, docs, tables.read_table(spark, sf_dir, "labels"), MIXING)
+    return rated.where("not left_out").select(*docs.columns, "rate")
 
 
 STAGES = [

@@ -15,6 +15,12 @@ without known words.  Documents that repeat are treated alike.  Labels that
 are null or name no known class are left out, and an id labelled twice counts
 with the greater label.  If fewer than two domains are labelled, posteriors
 can't be learned, and every document gets the one domain and rate one.
+
+A domain can also be left out as a whole.  Soft weights are no help there, as
+pushing the last of a domain's mass to zero takes documents along that hardly
+belong to it.  So a cut on the posterior decides, set where it is wrong for
+the fewest of the labelled documents that the classifier wasn't fitted on.
+What stays then counts as not of that domain, and the rates are fitted to it.
 """
 
 from __future__ import annotations
@@ -42,7 +48,8 @@ class MixingPlan:
     ``labelled_documents`` labelled documents, chosen by a hash of their id,
     fit the classifier, which looks at the ``vocabulary`` most telling words: those whose
     presence depends on the domain by a chi-squared score of ``least_score``,
-    beyond what chance gives among millions of words.
+    beyond what chance gives among millions of words.  Documents of the domain
+    ``left_out`` get rate zero; one in ``held_out`` labelled documents then sets the cut.
     """
 
     weights: dict[str, float] = field(default_factory=lambda: {"toxic": 0.0})
@@ -53,6 +60,8 @@ class MixingPlan:
     pull: float = 1000.0
     tolerance: float = 1e-3
     iterations: int = 60
+    left_out: str | None = None
+    held_out: int = 4
 
 
 def label_domains(labels: DataFrame) -> DataFrame:
@@ -83,9 +92,17 @@ def _telling_words(labelled: DataFrame, plan: MixingPlan) -> list[str]:
     return [r["word"] for r in best.orderBy(F.desc("score"), "word").limit(plan.vocabulary).collect()]
 
 
+def _cut(judged: DataFrame, number: int) -> float:
+    """The posterior of a domain from which documents belong to it: wrong for the fewest, and of equals the nearest to a half."""
+    own = F.col("_label") == number
+    counts = judged.groupBy(F.floor(F.col("posteriors")[number] * 100).alias("step"), own.alias("own")).count().collect()
+    wrong = lambda cut: sum(r["count"] for r in counts if (r["step"] >= cut) != r["own"])
+    return min(range(1, 100), key=lambda cut: (wrong(cut), abs(cut - 50))) / 100
+
+
 def domain_posteriors(docs: DataFrame, labelled_docs: DataFrame, labels: DataFrame, plan: MixingPlan,
-                      text: str = "text") -> tuple[DataFrame, list[str]]:
-    """``docs`` with ``n_tokens`` and ``posteriors`` (an array in the order of the returned domains)."""
+                      text: str = "text") -> tuple[DataFrame, list[str], float]:
+    """``docs`` with ``n_tokens`` and ``posteriors`` (an array in the order of the returned domains), and the cut for ``left_out``."""
     known = label_domains(labels)
     share = min(1.0, plan.labelled_documents / max(1, known.count()))
     sample = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
@@ -96,16 +113,24 @@ def domain_posteriors(docs: DataFrame, labelled_docs: DataFrame, labels: DataFra
     domains = [r["domain"] for r in labelled.select("domain").distinct().orderBy("domain").collect()]
     tokens = docs.withColumn("words", _stems(F.col(text))).withColumn("n_tokens", F.size("words").cast("long"))
     if len(domains) < 2:
-        return tokens.withColumn("posteriors", F.array(F.lit(1.0))).drop("words"), domains or ["good"]
-    vocabulary = _telling_words(labelled, plan)
+        return tokens.withColumn("posteriors", F.array(F.lit(1.0))).drop("words"), domains or ["good"], 1.0
+    held = F.pmod(F.xxhash64("doc_id", F.lit("held out")), F.lit(plan.held_out)) == 0
+    cutting = plan.left_out in domains
+    learned = labelled.where(~held) if cutting else labelled
+    vocabulary = _telling_words(learned, plan)
     counter = CountVectorizerModel.from_vocabulary(vocabulary or ["-"], inputCol="words", outputCol="_features")
     number = F.array_position(F.array(*map(F.lit, domains)), F.col("domain")) - 1
     model = LogisticRegression(featuresCol="_features", labelCol="_label", probabilityCol="_posterior", rawPredictionCol="_raw",
                                predictionCol="_domain", family="multinomial", regParam=0.001, maxIter=50)
-    fitted = model.fit(counter.transform(labelled).withColumn("_label", number.cast("double")).select("_features", "_label"))
+    fitted = model.fit(counter.transform(learned).withColumn("_label", number.cast("double")).select("_features", "_label"))
     fitted.setRawPredictionCol("").setPredictionCol("")
-    scored = fitted.transform(counter.transform(tokens))
-    return scored.withColumn("posteriors", vector_to_array("_posterior")).drop("words", "_features", "_posterior"), domains
+
+    def judge(texts: DataFrame) -> DataFrame:
+        scored = fitted.transform(counter.transform(texts))
+        return scored.withColumn("posteriors", vector_to_array("_posterior")).drop("words", "_features", "_posterior")
+
+    cut = _cut(judge(labelled.where(held).withColumn("_label", number)), domains.index(plan.left_out)) if cutting else 1.0
+    return judge(tokens), domains, cut
 
 
 def _rate(push: list[float]) -> Column:
@@ -160,16 +185,23 @@ def fit_rates(scored: DataFrame, domains: list[str], plan: MixingPlan) -> list[f
 
 def mix_sources(docs: DataFrame, labelled_docs: DataFrame, labels: DataFrame, plan: MixingPlan = MixingPlan(), text: str = "text",
                 keep: list[str] | None = None) -> DataFrame:
-    """Add ``n_tokens``, ``domain_posteriors`` (by name) and ``rate``; one row out for each row in."""
-    own = {"n_tokens", "domain_posteriors", "rate"}
+    """Add ``n_tokens``, ``domain_posteriors`` (by name), ``left_out`` and ``rate``; one row out for each row in."""
+    own = {"n_tokens", "domain_posteriors", "left_out", "rate"}
     kept = [c for c in docs.columns if c not in own and (keep is None or c in keep)]
     renamed = docs.select(F.col(text).alias("_text"), *(F.col(c).alias(f"_{i}_kept") for i, c in enumerate(kept)))
-    scored, domains = domain_posteriors(renamed, labelled_docs.select("doc_id", F.col(text).alias("_text")), labels, plan, "_text")
+    scored, domains, cut = domain_posteriors(renamed, labelled_docs.select("doc_id", F.col(text).alias("_text")), labels, plan, "_text")
     scored = tables.stored(scored.drop("_text"), "domain-posteriors")
-    push = fit_rates(scored.select("n_tokens", "posteriors"), domains, plan)
+    named = F.map_from_arrays(F.array(*map(F.lit, domains)), F.col("posteriors"))
+    scored = scored.withColumn("domain_posteriors", named).withColumn("left_out", F.lit(False))
+    if plan.left_out in domains and len(domains) > 1:
+        gone = F.col("posteriors")[domains.index(plan.left_out)]
+        rest = [F.lit(0.0) if d == plan.left_out else F.col("posteriors")[i] / (1 - gone) for i, d in enumerate(domains)]
+        scored = scored.withColumn("left_out", gone >= cut)
+        scored = scored.withColumn("posteriors", F.when(F.col("left_out"), F.col("posteriors")).otherwise(F.array(*rest)))
+    push = fit_rates(scored.where("not left_out").select("n_tokens", "posteriors"), domains, plan)
     return scored.select(
-        *(F.col(f"_{i}_kept").alias(c) for i, c in enumerate(kept)), "n_tokens",
-        F.map_from_arrays(F.array(*map(F.lit, domains)), F.col("posteriors")).alias("domain_posteriors"), _rate(push).alias("rate"),
+        *(F.col(f"_{i}_kept").alias(c) for i, c in enumerate(kept)), "n_tokens", "domain_posteriors", "left_out",
+        F.when(F.col("left_out"), 0.0).otherwise(_rate(push)).alias("rate"),
     )
 
 

@@ -17,6 +17,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from starforge.llm import (
     benchmark_overlap, chat_format, components, licence_notices, line_cleaning, near_duplicates, partial_matching,
     repeated_passages, secret_scan, source_mixing, token_counts,
@@ -243,6 +244,19 @@ def test_source_mixing_meets_targets(spark, data_dir):
     assert right.mean() > 0.9 and (found.rate >= 0).all()
 
 
+def test_corpus_loses_toxic_documents_only(spark, data_dir, tmp_path):
+    root = f"{data_dir}/sf0.1"
+    labels = spark.read.parquet(f"{root}/labels.parquet")
+    labels.where("doc_id % 4 <> 0").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.read.parquet(f"{root}/documents.parquet").write.parquet(f"{tmp_path}/documents.parquet")
+    left = corpus_pipeline.mix(spark, spark.read.parquet(f"{tmp_path}/documents.parquet"), str(tmp_path))
+    assert left.where("rate <= 0").count() == 0
+    judged = labels.where("doc_id % 4 = 0").join(left.select("doc_id", "rate"), "doc_id", "left").toPandas()
+    gone = judged.rate.isna()
+    assert gone[judged.toxic == 1].mean() > 0.85
+    assert gone[judged.toxic == 0].mean() < 0.01
+
+
 def test_source_mixing_without_labels(spark, docs, none):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert {r.rate for r in source_mixing.mix_sources(docs, docs, labels).collect()} == {1.0}
