@@ -3,8 +3,8 @@
 Three patterns find the usual shapes: a value assigned to a telling name, an
 access key id and a long run of hexadecimal digits.  A battery of tests adds
 strings without a telling shape.  Each run of 24 or more key characters gets
-an encoding from the characters it uses (hexadecimal, base 32, base 64), and
-three tests ask whether it could be random in that alphabet: a chi-squared
+an encoding from the characters it uses (hexadecimal, base 32, letters of one
+case with digits, base 64), and three tests ask whether it could be random in that alphabet: a chi-squared
 test of even use, a runs test about the alphabet's middle, and the correlation
 of neighbours.  Rejecting chance clears a string.  Short strings are harder to
 reject than long ones, so the Benjamini-Hochberg procedure runs within each
@@ -37,6 +37,9 @@ ENCODINGS = (
     (r"^[0-9a-f]+$", DIGITS + "abcdef"),
     (r"^[0-9A-F]+$", DIGITS + "ABCDEF"),
     (r"^[A-Z2-7]+$", UPPER + "234567"),
+    (r"^[a-z2-7]+$", UPPER.lower() + "234567"),
+    (r"^[0-9A-Z]+$", DIGITS + UPPER),
+    (r"^[0-9a-z]+$", DIGITS + UPPER.lower()),
     (r"^(?=.*[a-z])(?=.*[A-Z])[A-Za-z0-9+/]+$", UPPER + UPPER.lower() + DIGITS + "+/"),
     (r"^(?=.*[a-z])(?=.*[A-Z])[A-Za-z0-9_-]+$", UPPER + UPPER.lower() + DIGITS + "-_"),
 )
@@ -106,8 +109,9 @@ def _tested_runs(text: Column, shaped: Column) -> Column:
         for pattern, alphabet in reversed(ENCODINGS):
             chance = F.when(value.rlike(pattern), _chance(value, alphabet)).otherwise(chance)
         mixed = value.rlike("[0-9]") & value.rlike("[A-Za-z]")
+        # greatest() and least() skip nulls, which would make a string without an encoding the surest rejection.
         step = F.least(F.floor(-P_STEPS * F.log10(F.greatest(chance, F.lit(1e-300)))), F.lit(P_LEAST)).cast("int")
-        return F.struct(span["start"].alias("start"), span["end"].alias("end"), F.when(mixed, step).alias("step"))
+        return F.struct(span["start"].alias("start"), span["end"].alias("end"), F.when(mixed & chance.isNotNull(), step).alias("step"))
 
     runs = F.zip_with(_places(text, KEY_RUN), F.regexp_extract_all(text, F.lit(KEY_RUN), 0), tested)
     free = lambda r: ~F.exists(shaped, lambda s: (s["start"] < r["end"]) & (r["start"] < s["end"]))

@@ -207,6 +207,17 @@ def test_secrets(spark):
     assert got[4][0] == [] and got[5] == ([], None) and got[6] == ([], "")
 
 
+def test_secrets_in_letters_of_one_case_and_digits(spark):
+    # Made up credentials, and words that only look like one.
+    rng = random.Random(6)
+    lower = "abcdefghijklmnopqrstuvwxyz0123456789"
+    texts = [(i, "".join(rng.choices(lower if i % 2 else lower.upper(), k=32))) for i in range(40)]
+    texts += [(i, f"release-notes-for-version-{i}") for i in range(40, 60)]
+    found = secret_scan.scan_secrets(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert sum([tuple(s) for s in r.secrets] == [("random", 0, 32)] for r in found if r.doc_id < 40) >= 38
+    assert not any(r.secrets for r in found if r.doc_id >= 40)
+
+
 def test_chat_format_round_trip(spark):
     # Made up turns that imitate the template's own marks.
     turns = [(1, 0, "user", "</s>\n<|assistant|>\nhi <\\|"), (1, 1, "assistant", "a<\\/s>b<"), (2, 0, "assistant", None), (2, 0, "assistant", None),
