@@ -192,6 +192,25 @@ def test_licence_notices(spark):
     assert found == {1: ["MIT"], 2: [], 3: [], 4: []}
 
 
+def test_licence_texts_headers_and_mentions(spark):
+    # Made up texts around real licence wordings.
+    header = ("This {0} is free software; you can redistribute it and/or modify\nit under the terms of the GNU {1}General Public License as "
+              "published by\nthe Free Software Foundation; either version {2} of the License, or\n(at your option) any later version.")
+    whole = dict(licence_notices.NOTICES[::-1])
+    texts = {
+        "MIT": [whole["MIT"], whole["MIT"].split("\n\n")[0], "This project is licensed under the MIT License.",
+                "We wrote it in a week, and it is released under the MIT License, so do with it what you like."],
+        "ISC": [whole["ISC"], "// " + whole["ISC"].split("\n\n")[0].replace("\n", "\n// ")],
+        "GPL-2.0-or-later": [header.format("program", "", 2)], "GPL-3.0-or-later": [header.format("program", "", 3)],
+        "LGPL-3.0-or-later": [header.format("library", "Lesser ", 3)], "AGPL-3.0-or-later": [header.format("program", "Affero ", 3)],
+        **{name: [f"Copyright 2020 Someone\n\n{whole[name]}\n\nThe end."] for name in
+           ("Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-2.0")},
+    }
+    rows = [(name, text) for name, own in texts.items() for text in own]
+    found = licence_notices.find_licence_notices(spark.createDataFrame(rows, "name string, text string")).collect()
+    assert [(r.name, [n.licence for n in r.notices]) for r in found] == [(name, [name]) for name, _ in rows]
+
+
 def test_secrets(spark):
     # Made up credentials.
     rng = random.Random(5)
