@@ -36,6 +36,9 @@ from pyspark.sql import functions as F
 
 from starforge.llm import tables
 
+#: Shares of the tokens for a general corpus.  A little toxic text stays, so that a model can tell it.
+SHARES = {"good": 0.85, "poor": 0.13, "toxic": 0.02}
+
 BREAKS = r"[^\p{L}\p{N}]+"
 
 
@@ -206,6 +209,6 @@ def mix_sources(docs: DataFrame, labelled_docs: DataFrame, labels: DataFrame, pl
 
 
 def document_rates(spark: SparkSession, root: str) -> DataFrame:
-    """How often to use every document so that good text makes up the corpus."""
+    """How often to use every document so that each domain has its share of the corpus."""
     docs = tables.documents(spark, root)
-    return mix_sources(docs, docs, tables.read_table(spark, root, "labels"), keep=["doc_id"])
+    return mix_sources(docs, docs, tables.read_table(spark, root, "labels"), MixingPlan(weights=SHARES), keep=["doc_id"])

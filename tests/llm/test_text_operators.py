@@ -287,6 +287,14 @@ def test_corpus_loses_toxic_documents_only(spark, data_dir, tmp_path):
     assert gone[judged.toxic == 0].mean() < 0.01
 
 
+def test_document_rates_give_each_domain_its_share(spark, data_dir):
+    found = source_mixing.document_rates(spark, f"{data_dir}/sf0.1")
+    tokens = F.col("rate") * F.col("n_tokens")
+    got = found.agg(*((F.sum(tokens * F.col("domain_posteriors")[d]) / F.sum(tokens)).alias(d) for d in source_mixing.SHARES)).first()
+    assert {"good", "poor", "toxic"} == set(source_mixing.SHARES) and sum(source_mixing.SHARES.values()) == pytest.approx(1)
+    assert got.asDict() == pytest.approx(source_mixing.SHARES, abs=0.005)
+
+
 def test_source_mixing_without_labels(spark, docs, none):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert {r.rate for r in source_mixing.mix_sources(docs, docs, labels).collect()} == {1.0}
