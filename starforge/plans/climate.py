@@ -37,8 +37,11 @@ def temperature_location_key():
     return hash_location_key(normalize_text_key(F.col("Country")), normalize_text_key(F.col("State")))
 
 
-def build_storms(storms_raw: DataFrame) -> DataFrame:
-    """One row per storm row: start date, location key and damage in dollars. No shuffle."""
+def build_storms(storms_raw: DataFrame, *carried: str) -> DataFrame:
+    """One row per storm row: start date, location key and damage in dollars. No shuffle.
+
+    ``carried`` names further input columns to hand on.
+    """
     return storms_raw.select(
         storm_start_date().alias("start_date"),
         F.col("EVENT_ID").alias("event_id"), F.col("EPISODE_ID").alias("episode_id"),
@@ -48,6 +51,7 @@ def build_storms(storms_raw: DataFrame) -> DataFrame:
         parse_damage_amount(F.col("DAMAGE_PROPERTY")).alias("damage_property"),
         parse_damage_amount(F.col("DAMAGE_CROPS")).alias("damage_crops"),
         F.col("DEATHS_DIRECT").alias("deaths_direct"), F.col("INJURIES_DIRECT").alias("injuries_direct"),
+        *carried,
     )
 
 

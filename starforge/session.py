@@ -22,6 +22,7 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.sources.partitionOverwriteMode": "static",
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
@@ -39,9 +40,13 @@ def build_session(master: str | None = None, app_name: str = "starforge", **conf
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Pin an existing session to UTC, on which calendar parts depend, and let it split hot keys before a grouping."""
+    """Pin an existing session to UTC, on which calendar parts depend, and let it split hot keys before a grouping.
+
+    A JSON object that repeats a key is still an object; its last value counts.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 

@@ -9,20 +9,26 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starforge.sources import schemas
 
-_OBJECT_TEXT = r"(?s)^\s*\{.*\}\s*$"
+def json_object(body: Column) -> Column:
+    """The text as a variant if it is exactly one JSON object, else null.
 
-
-def is_json_object(body: Column) -> Column:
-    """True when the text is exactly one valid JSON object."""
-    return F.coalesce(body.rlike(_OBJECT_TEXT) & F.try_parse_json(body).isNotNull(), F.lit(False))
+    A parser that stops after the first value would accept trailing text.  So
+    the text is parsed as the first of two list elements, of which the second
+    is the text's own digest: the text can't hold that itself, and therefore
+    can't hold more than one value.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"'), F.md5(body), F.lit('"]')))
+    alone = body.rlike(r"^\s*\{") & (F.try_variant_get(listed, "$[1]", "string") == F.md5(body))
+    return F.when(alone, F.try_variant_get(listed, "$[0]", "variant"))
 
 
 def song_file_rejects(song_files: DataFrame) -> DataFrame:
     """Song files whose body is not one JSON object, with the body's length in characters."""
-    return song_files.where(~is_json_object(F.col("body"))).select(
+    return song_files.where(json_object(F.col("body")).isNull()).select(
         "path", F.char_length("body").cast("int").alias("body_chars")
     )
 
@@ -32,6 +38,10 @@ def set_aside_rejects(song_files: DataFrame, path: str) -> None:
     song_file_rejects(song_files).write.mode("overwrite").parquet(path)
 
 
+def _parsed(song_files: DataFrame) -> DataFrame:
+    return song_files.select("path", json_object(F.col("body")).alias("_doc")).where(F.col("_doc").isNotNull())
+
+
 def _text(v: Column, key: str) -> Column:
     return F.try_variant_get(v, f"$.{key}", "string")
 
@@ -56,7 +66,7 @@ def stage_song_files(song_files: DataFrame) -> DataFrame:
     gives null.  Whole-number fields are cut toward zero.
     """
     v = F.col("_doc")
-    parsed = song_files.where(is_json_object(F.col("body"))).select("path", F.try_parse_json("body").alias("_doc"))
+    parsed = _parsed(song_files)
     return parsed.select(
         "path",
         _text(v, "song_id").alias("song_id"),
@@ -75,12 +85,17 @@ def stage_song_files(song_files: DataFrame) -> DataFrame:
 def song_documents(song_files: DataFrame) -> DataFrame:
     """Song files read with the declared document schema (the lake reader).
 
-    Fields come from keys of exactly the declared name; a number written as
-    JSON text does not match a numeric field and gives null.
+    Fields come from keys of exactly the declared name; a numeric field is
+    null unless the value is a JSON number, so ``"231.5"`` and ``"NaN"`` give null.
     """
-    return song_files.where(is_json_object(F.col("body"))).select(
-        "path", F.from_json("body", schemas.SONG_DOCUMENT).alias("_doc")
-    ).select("path", "_doc.*")
+    def field(f: T.StructField) -> Column:
+        path, kind = f"$.{f.name}", f.dataType.simpleString()
+        value = F.try_variant_get("_doc", path, kind)
+        if kind != "string":
+            value = F.when(F.schema_of_variant(F.try_variant_get("_doc", path, "variant")).rlike("^(BIGINT|DECIMAL|DOUBLE)"), value)
+        return value.alias(f.name)
+
+    return _parsed(song_files).select("path", *[field(f) for f in schemas.SONG_DOCUMENT.fields])
 
 
 _WHOLE = r"^[+-]?[0-9]+$"
