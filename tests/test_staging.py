@@ -54,3 +54,20 @@ def test_event_staging_types(spark):
     assert abs(out[0].length - 201.25) < 1e-6 and out[0].sessionId == 7
     assert out[1].userId is None and out[1].registration is None and out[1].ts is None
     assert out[2].userId is None
+
+
+def test_exactly_one_object(spark):
+    # Bodies made up for the test: more than one value, text after it, and a repeated key.
+    good = {"once": '{"song_id": "S"}', "spaces": ' \n{"song_id": "S"}\t\n', "twice the key": '{"song_id": "R", "song_id": "S"}'}
+    bad = {"two": '{"song_id": "S"} {"song_id": "T"}', "tail": '{"song_id": "S"} xyz }', "comma": '{"song_id": "S"},{}',
+           "bracket": '{"song_id": "S"}] []', "closed": '{"song_id": "S"},""] [', "null": None}
+    files = spark.createDataFrame(list({**good, **bad}.items()), "path string, body string")
+    assert {(r.path, r.song_id) for r in stage_song_files(files).collect()} == {(k, "S") for k in good}
+    assert {(r.path, r.song_id) for r in song_documents(files).collect()} == {(k, "S") for k in good}
+    assert {r.path for r in song_file_rejects(files).collect()} == set(bad)
+
+
+def test_number_texts_are_no_numbers_for_the_document_reader(spark):
+    body = '{"duration": "NaN", "artist_latitude": "1.5", "artist_longitude": 2, "num_songs": true, "year": 2001}'
+    row = song_documents(spark.createDataFrame([("a", body)], "path string, body string")).first()
+    assert (row.duration, row.artist_latitude, row.artist_longitude, row.num_songs, row.year) == (None, None, 2.0, None, 2001)
