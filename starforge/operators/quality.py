@@ -5,11 +5,14 @@ Each check aggregates on the executors and brings back only its report rows.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starforge.session import checkpoint_root
+
 
 class CheckFailed(ValueError):
     """Raised by :func:`require_passed`; carries the report rows."""
@@ -90,45 +93,55 @@ def check_keys_covered(
     )
 
 
-def constraint_violations(spark: SparkSession, table: str, df: DataFrame, rules: list[tuple]) -> DataFrame:
-    """Count the rows of one table that break each declared rule.
+NOT_NULL, UNIQUE, PRIMARY_KEY = "not_null", "unique", "primary_key"
+
+
+def references(table: str, column: str) -> tuple[str, str]:
+    """The rule that a value, unless null, occurs in another table's column."""
+    return table, column
+
+
+def rule_violations(tables: Mapping[str, DataFrame], rules: Mapping[str, Mapping[str, Sequence]]) -> DataFrame:
+    """Count the rows that break each declared rule: ``table_name``, ``rule``, ``column_name``, ``violations``.
 
-    Rules are ``("not_null", col)``, ``("max_length", col, n)``,
-    ``("unique", [cols])`` or ``("primary_key", [cols])`` (rows whose key
-    occurs more than once), and ``("foreign_key", col, parent_df, parent_col)``
-    (non-null values absent from the parent).  All row-level rules of a table
-    are counted in one pass.  One row per rule: table_name, rule,
-    column_name, violations.
+    ``rules`` gives for each table and column a list of ``NOT_NULL``, ``UNIQUE``,
+    ``PRIMARY_KEY``, :func:`references`, and whole numbers for the greatest length in
+    characters.  A repeated key counts with all its rows; nulls only break ``NOT_NULL``.
+
+    Each table is read once for what a row shows by itself and once for its
+    keys.  All keys are counted in one table, which then answers unique,
+    primary and foreign keys alike.
     """
-    row_level, parts = [], []
-    for rule in rules:
-        kind = rule[0]
-        if kind == "not_null":
-            row_level.append(("not_null", rule[1], F.count_if(F.col(rule[1]).isNull())))
-        elif kind == "max_length":
-            row_level.append((f"varchar({rule[2]})", rule[1], F.count_if(F.char_length(F.col(rule[1])) > rule[2])))
-        elif kind in ("unique", "primary_key"):
-            cols = list(rule[1])
-            dup = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("c")).where(F.col("c") > 1)
-            parts.append(dup.agg(F.coalesce(F.sum("c"), F.lit(0)).alias("v")).select(
-                F.lit(kind).alias("rule"), F.lit(",".join(cols)).alias("column_name"), "v"))
-        elif kind == "foreign_key":
-            col, parent, parent_col = rule[1], rule[2], rule[3]
-            keys = parent.select(F.col(parent_col).alias("_p")).where(F.col("_p").isNotNull()).distinct()
-            orphans = df.where(F.col(col).isNotNull()).join(keys, F.col(col) == F.col("_p"), "left_anti")
-            parts.append(orphans.agg(F.count(F.lit(1)).alias("v")).select(
-                F.lit("foreign_key").alias("rule"), F.lit(col).alias("column_name"), "v"))
-        else:
-            raise ValueError(f"unknown rule {kind}")
-    if row_level:
-        counts = df.agg(*[expr.alias(f"_r{i}") for i, (_, _, expr) in enumerate(row_level)])
-        stacked = F.explode(F.array(*[
-            F.struct(F.lit(name).alias("rule"), F.lit(col).alias("column_name"), F.col(f"_r{i}").alias("v"))
-            for i, (name, col, _) in enumerate(row_level)
-        ]))
-        parts.insert(0, counts.select(stacked.alias("_s")).select("_s.*"))
-    report = parts[0]
-    for p in parts[1:]:
-        report = report.unionByName(p)
-    return report.select(F.lit(table).alias("table_name"), "rule", "column_name",
-                         F.col("v").cast("long").alias("violations"))
+    spark = next(iter(tables.values())).sparkSession
+    declared = [(t, c, r) for t, columns in rules.items() for c, own in columns.items() for r in own]
+    keyed = {(t, c) for t, c, r in declared if r in (UNIQUE, PRIMARY_KEY) or isinstance(r, tuple)} | {r for _, _, r in declared if isinstance(r, tuple)}
+    by_row, keys = [], []
+    for name, df in tables.items():
+        own = [(c, r) for t, c, r in declared if t == name and (r == NOT_NULL or isinstance(r, int))]
+        broken = [F.count_if(F.col(c).isNull() if r == NOT_NULL else F.char_length(c) > r) for c, r in own]
+        if own:
+            by_row.append(df.agg(F.array(*[
+                F.struct(F.lit(r if r == NOT_NULL else f"varchar({r})").alias("rule"), F.lit(c).alias("column_name"), n.alias("violations"))
+                for (c, r), n in zip(own, broken)]).alias("found")).select(F.lit(name).alias("table_name"), F.inline("found")))
+        columns = sorted(c for t, c in keyed if t == name)
+        if columns:
+            each = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("key")) for c in columns]))
+            keys.append(df.select(F.lit(name).alias("table_name"), each.alias("k")).select("table_name", "k.*"))
+    reports = by_row
+    if keys:
+        all_keys = reduce(DataFrame.unionByName, keys).where("key is not null")
+        checkpoint_root(spark)
+        counts = all_keys.groupBy("table_name", "column_name", "key").agg(F.count("*").alias("n")).checkpoint()
+        own_keys = [(t, c, r) for t, c, r in declared if r in (UNIQUE, PRIMARY_KEY)]
+        links = [(t, c, *r) for t, c, r in declared if isinstance(r, tuple)]
+        if own_keys:
+            listed = spark.createDataFrame(own_keys, "table_name string, column_name string, rule string")
+            repeated = listed.join(counts, ["table_name", "column_name"], "left").groupBy("table_name", "rule", "column_name")
+            reports.append(repeated.agg(F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).alias("violations")))
+        if links:
+            listed = spark.createDataFrame(links, "table_name string, column_name string, parent string, parent_column string")
+            parents = counts.select(F.col("table_name").alias("parent"), F.col("column_name").alias("parent_column"), "key", F.lit(True).alias("known"))
+            followed = listed.join(counts, ["table_name", "column_name"], "left").join(parents, ["parent", "parent_column", "key"], "left")
+            reports.append(followed.groupBy("table_name", F.concat(F.lit("references "), "parent").alias("rule"), "column_name").agg(
+                F.coalesce(F.sum(F.when(F.col("known").isNull(), F.col("n"))), F.lit(0)).alias("violations")))
+    return reduce(DataFrame.unionByName, reports).select("table_name", "rule", "column_name", F.col("violations").cast("long").alias("violations"))

@@ -93,3 +93,14 @@ def sequence_context(
     out = out.withColumns(cols)
     keep = [c for c in df.columns] + list(cols) + ["_key_rows"]
     return out.select(*keep)
+
+
+def next_greater(df: DataFrame, key: str, column: str, bucket: Column) -> DataFrame:
+    """Add ``_next_<column>``: the least greater value of ``column`` among the rows of the same ``key``.
+
+    Rows with equal values share it.  It is null for the greatest value and for
+    a null key.  ``bucket`` slices the values as in :func:`sequence_context`.
+    """
+    values = df.where(F.col(key).isNotNull()).select(key, column).distinct()
+    after = sequence_context(values, key, [column], bucket, nxt=[column]).select(key, column, f"_next_{column}")
+    return df.join(after, [key, column], "left")

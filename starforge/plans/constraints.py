@@ -1,6 +1,6 @@
 """Declared-rule audit of the built model tables.
 
-The model definitions declare not-null columns, primary and unique keys,
+The model definitions declare not-null columns, unique and primary keys,
 foreign keys and text lengths.  Parquet tables do not enforce these, so this
 job counts, per table and rule, the rows that break them.
 """
@@ -9,72 +9,74 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starforge.operators.quality import constraint_violations
+from starforge.operators.quality import NOT_NULL, PRIMARY_KEY, UNIQUE, references, rule_violations
 from starforge.plans import hourly, warehouse
+from starforge.session import run_folder
 from starforge.sources import feeds
+from starforge.sources.readers import scan_parquet
 from starforge.sources.staging import stage_listen_events, stage_song_files
+from starforge.sources.writers import write_table_set
 
+#: Rules of the warehouse tables; a number is the greatest length of a text.
+WAREHOUSE_RULES = {
+    "warehouse.staging_events": {
+        "auth": [128], "firstName": [128], "gender": [4], "lastName": [128], "level": [32], "method": [32], "page": [64],
+        "registration": [128], "userAgent": [256],
+    },
+    "warehouse.staging_songs": {"song_id": [64], "artist_id": [64]},
+    "warehouse.songplays": {
+        "songplay_id": [PRIMARY_KEY],
+        "start_time": [NOT_NULL, references("warehouse.time", "start_time")],
+        "user_id": [NOT_NULL, references("warehouse.users", "user_id")],
+        "level": [32],
+        "song_id": [64, references("warehouse.songs", "song_id")],
+        "artist_id": [64, references("warehouse.artists", "artist_id")],
+        "location": [256], "user_agent": [256],
+    },
+    "warehouse.users": {"user_id": [NOT_NULL, PRIMARY_KEY], "first_name": [128], "last_name": [128], "gender": [4], "level": [32]},
+    "warehouse.songs": {
+        "song_id": [64, UNIQUE, NOT_NULL, PRIMARY_KEY],
+        "artist_id": [64, NOT_NULL, references("warehouse.artists", "artist_id")],
+    },
+    "warehouse.artists": {"artist_id": [64, UNIQUE, NOT_NULL, PRIMARY_KEY]},
+    "warehouse.time": {"start_time": [UNIQUE, NOT_NULL, PRIMARY_KEY]},
+}
 
-def warehouse_rules(users, artists, songs, time, songplays) -> dict[str, tuple[DataFrame, list[tuple]]]:
-    return {
-        "warehouse.users": (users, [("not_null", "user_id"), ("primary_key", ["user_id"])]),
-        "warehouse.artists": (artists, [("not_null", "artist_id"), ("primary_key", ["artist_id"]),
-                                        ("max_length", "artist_id", 64)]),
-        "warehouse.songs": (songs, [("not_null", "song_id"), ("not_null", "artist_id"), ("primary_key", ["song_id"]),
-                                    ("max_length", "song_id", 64), ("max_length", "artist_id", 64),
-                                    ("foreign_key", "artist_id", artists, "artist_id")]),
-        "warehouse.time": (time, [("not_null", "start_time"), ("primary_key", ["start_time"])]),
-        "warehouse.songplays": (songplays, [
-            ("not_null", "start_time"), ("not_null", "user_id"), ("primary_key", ["songplay_id"]),
-            ("foreign_key", "start_time", time, "start_time"), ("foreign_key", "user_id", users, "user_id"),
-            ("foreign_key", "song_id", songs, "song_id"), ("foreign_key", "artist_id", artists, "artist_id"),
-            ("max_length", "level", 32), ("max_length", "user_agent", 256),
-        ]),
-    }
-
-
-def hourly_rules(users, artists, songs, time, songplays) -> dict[str, tuple[DataFrame, list[tuple]]]:
-    text = [("max_length", c, 256) for c in ("level", "songid", "artistid", "location", "user_agent")]
-    return {
-        "hourly.users": (users, [("not_null", "userid"), ("primary_key", ["userid"])]),
-        "hourly.artists": (artists, [("not_null", "artistid"), ("primary_key", ["artistid"])]),
-        "hourly.songs": (songs, [("not_null", "songid"), ("primary_key", ["songid"])]),
-        "hourly.time": (time, [("not_null", "start_time"), ("primary_key", ["start_time"])]),
-        "hourly.songplays": (songplays, [("not_null", "playid"), ("not_null", "start_time"), ("not_null", "userid"),
-                                         ("primary_key", ["playid"]), *text]),
-    }
-
-
-def audit(spark: SparkSession, tables: dict[str, tuple[DataFrame, list[tuple]]]) -> DataFrame:
-    reports = [constraint_violations(spark, name, df, rules) for name, (df, rules) in tables.items()]
-    out = reports[0]
-    for r in reports[1:]:
-        out = out.unionByName(r)
-    return out
+#: Rules of the hourly tables.
+HOURLY_RULES = {
+    "hourly.staging_events": {c: [256] for c in (
+        "artist", "auth", "firstName", "gender", "lastName", "level", "location", "method", "page", "song", "userAgent")},
+    "hourly.staging_songs": {c: [256] for c in ("artist_id", "artist_name", "artist_location", "song_id", "title")},
+    "hourly.songplays": {
+        "playid": [32, NOT_NULL, PRIMARY_KEY], "start_time": [NOT_NULL], "userid": [NOT_NULL],
+        "level": [256], "songid": [256], "artistid": [256], "location": [256], "user_agent": [256],
+    },
+    "hourly.users": {"userid": [NOT_NULL, PRIMARY_KEY], "first_name": [256], "last_name": [256], "gender": [256], "level": [256]},
+    "hourly.songs": {"songid": [256, NOT_NULL, PRIMARY_KEY], "title": [256], "artistid": [256]},
+    "hourly.artists": {"artistid": [256, NOT_NULL], "name": [256], "location": [256]},
+    "hourly.time": {"start_time": [NOT_NULL, PRIMARY_KEY], "month": [256], "weekday": [256]},
+}
 
 
 def declared_constraint_violations(spark: SparkSession, root: str) -> DataFrame:
     """Violations per model table and rule for the warehouse and hourly models built from the feeds.
 
-    Each model table is built once and kept while its rules are counted;
-    only the report rows (one per table and rule) come back.
+    The tables are written first, and the audit reads what was written.
     """
     log, files = feeds.listen_log(spark, root), feeds.song_files(spark, root)
-    events, songs = stage_listen_events(log), stage_song_files(files)
-    built = {
-        "w_users": warehouse.build_users(events), "w_artists": warehouse.build_artists(songs),
-        "w_songs": warehouse.build_songs(songs), "w_time": warehouse.build_time(events),
-        "w_plays": warehouse.build_songplays(events, songs), "h_plays": hourly.build_songplays(log, songs),
-        "h_users": hourly.build_users(log), "h_artists": hourly.build_artists(songs), "h_songs": hourly.build_songs(songs),
-    }
-    built = {k: v.persist() for k, v in built.items()}
-    try:
-        w = warehouse_rules(built["w_users"], built["w_artists"], built["w_songs"], built["w_time"], built["w_plays"])
-        h = hourly_rules(built["h_users"], built["h_artists"], built["h_songs"], hourly.build_time(built["h_plays"]),
-                         built["h_plays"])
-        report = audit(spark, {**w, **h})
-        rows = report.collect()
-    finally:
-        for v in built.values():
-            v.unpersist()
-    return spark.createDataFrame(rows, report.schema)
+    folder = run_folder(spark, "audit")
+    staged = write_table_set({"events": stage_listen_events(log), "songs": stage_song_files(files)}, f"{folder}/staging")
+    events, songs = scan_parquet(spark, staged["events"]), scan_parquet(spark, staged["songs"])
+    facts = write_table_set({"warehouse": warehouse.build_songplays(events, songs), "hourly": hourly.build_songplays(log, songs)}, f"{folder}/plays")
+    hourly_plays = scan_parquet(spark, facts["hourly"])
+    written = write_table_set({
+        "warehouse.users": warehouse.build_users(events), "warehouse.artists": warehouse.build_artists(songs),
+        "warehouse.songs": warehouse.build_songs(songs), "warehouse.time": warehouse.build_time(events),
+        "hourly.users": hourly.build_users(log), "hourly.artists": hourly.build_artists(songs),
+        "hourly.songs": hourly.build_songs(songs), "hourly.time": hourly.build_time(hourly_plays),
+    }, folder)
+    tables = {name: scan_parquet(spark, path) for name, path in written.items()}
+    tables |= {"warehouse.songplays": scan_parquet(spark, facts["warehouse"]), "hourly.songplays": hourly_plays,
+               "warehouse.staging_events": events, "hourly.staging_events": events,
+               "warehouse.staging_songs": songs, "hourly.staging_songs": songs}
+    return rule_violations(tables, WAREHOUSE_RULES | HOURLY_RULES)

@@ -1,7 +1,8 @@
-"""Access to the four raw feeds stored as tables under one root folder.
+"""Access to the raw feeds stored as tables under one root folder.
 
 Each feed is a Parquet table named after the feed (``listen_log``,
-``song_files``, ``storm_events``, ``temperature_readings``) with the source's
+``song_files``, ``storm_events``, ``temperature_readings``,
+``state_population``) with the source's
 own field names.  Any Hadoop-compatible URI works as the root.
 """
 
@@ -15,6 +16,7 @@ LISTEN_LOG = "listen_log"
 SONG_FILES = "song_files"
 STORM_EVENTS = "storm_events"
 TEMPERATURE_READINGS = "temperature_readings"
+STATE_POPULATION = "state_population"
 
 
 def feed_path(root: str, name: str) -> str:
@@ -45,3 +47,7 @@ def storm_events(spark: SparkSession, root: str) -> DataFrame:
 
 def temperature_readings(spark: SparkSession, root: str) -> DataFrame:
     return read_feed(spark, root, TEMPERATURE_READINGS)
+
+
+def state_population(spark: SparkSession, root: str) -> DataFrame:
+    return read_feed(spark, root, STATE_POPULATION)

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-FEEDS = ("listen_log", "song_files", "storm_events", "temperature_readings")
+FEEDS = ("listen_log", "song_files", "storm_events", "temperature_readings", "state_population")
 
 
 def duck_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
