@@ -78,14 +78,28 @@ class _Patterns:
         return np.where(self.vocabulary[place] == hashes, place + 1, 0)
 
 
-def _portions(benchmark: DataFrame, item_id: str, text: str, portion_words: int) -> Iterator[list[tuple[str | None, str]]]:
+def _cut_item(text: str, window: int, portion_words: int) -> Iterator[str]:
+    """A text in pieces of at most ``portion_words`` words that together hold each of its windows."""
+    if len(text) // 2 < portion_words:
+        yield text
+        return
+    raw, step = text.encode(), max(1, portion_words - window + 1)
+    words = arrow_text.Words(arrow_text.Block(0, np.frombuffer(raw, np.uint8), np.array([0, len(raw)])).lowered(), NOT_IN_WORDS)
+    for k in range(0, max(1, len(words) - window + 1), step):
+        yield raw[words.starts[k] : words.ends[min(k + portion_words, len(words)) - 1]].decode() if len(words) else ""
+
+
+def _portions(benchmark: DataFrame, item_id: str, text: str, window: int, portion_words: int) -> Iterator[list[tuple[str | None, str]]]:
+    """The benchmark in portions of at most ``portion_words`` words, whose distinct ones can all be numbered."""
     rows, size = [], 0
     for item, body in benchmark.select(F.col(item_id).cast("string"), text).where(F.col(text).isNotNull()).toLocalIterator():
-        rows.append((item, body))
-        size += len(body) // 2 + 1
-        if size >= portion_words:
-            yield rows
-            rows, size = [], 0
+        for piece in _cut_item(body, window, portion_words):
+            words = min(len(piece) // 2 + 1, portion_words)
+            if rows and size + words > portion_words:
+                yield rows
+                rows, size = [], 0
+            rows.append((item, piece))
+            size += words
     if rows:
         yield rows
 
@@ -147,13 +161,15 @@ def _search(texts: DataFrame, text: str, patterns: _Patterns, keep: list[str] |
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id",
                             item_text: str = "text", window: int = 10, keep: list[str] | None = None,
-                            portion_words: int = 1_000_000) -> DataFrame:
+                            portion_words: int = 100_000) -> DataFrame:
     """Mark the words of every text that lie in a benchmark passage; one row out for each row in.
 
     Adds ``n_words``, ``hit_spans`` (covered runs of words, with places in the
-    UTF-8 text), ``item_ids`` (sorted) and ``n_hit`` (covered words).
+    UTF-8 text), ``item_ids`` (sorted) and ``n_hit`` (covered words).  The
+    automaton of a portion has up to ``window`` nodes for each of its words,
+    and every Python worker holds one.
     """
-    portions = _portions(benchmark, item_id, item_text, portion_words)
+    portions = _portions(benchmark, item_id, item_text, window, portion_words)
     found, patterns = docs, _Patterns(next(portions, []), window)
     earlier = False
     for portion in portions:

@@ -1,7 +1,8 @@
 """Line-first cleaning of texts.
 
 Each line is judged by itself: navigation rows, rows of symbols, shouted or
-stuttering rows, unfinished fragments and known boilerplate fail.  Failed
+stuttering rows, unfinished fragments and rows that known boilerplate makes up a
+good part of fail; a sentence that only mentions such words stays.  Failed
 lines are cut out, and a text that loses too large a share of its words'
 characters that way is rejected.  Texts that are very short or mostly repeat
 their own three-word windows are rejected before that.
@@ -23,13 +24,19 @@ from starforge.llm import arrow_text, tables
 SYMBOLS = arrow_text.byte_set(b"#*$%&|<>")
 SEPARATORS = arrow_text.byte_set(b"|>")
 UPPER, LETTERS = arrow_text.byte_set(range(65, 91)), arrow_text.byte_set([*range(65, 91), *range(97, 123)])
+PUNCTUATION = arrow_text.byte_set([*range(0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)])
 TERMINAL = arrow_text.byte_set(b".!?\"':;)")
 
-#: Neighbouring words, in lower case, that mark a line as page furniture.
+#: Neighbouring words, in lower case, that page furniture is made of: notices, menus and buttons in four languages.
 BOILERPLATE = (
-    "privacy policy", "cookie policy", "use cookies", "uses cookies", "accept cookies", "terms of use",
-    "terms of service", "all rights reserved", "enable javascript", "requires javascript", "click here", "read more",
-    "sign in", "log in", "sign up", "skip to content", "lorem ipsum", "share this", "back to top",
+    "privacy policy", "cookie policy", "use cookies", "uses cookies", "accept cookies", "accept all", "terms of use",
+    "terms of service", "terms and conditions", "all rights reserved", "enable javascript", "requires javascript",
+    "click here", "read more", "learn more", "load more", "see also", "sign in", "sign up", "log in", "log out",
+    "forgot password", "contact us", "about us", "follow us", "subscribe now", "our newsletter", "skip to content",
+    "back to top", "share this", "leave a comment", "related posts", "add to cart", "lorem ipsum",
+    "alle rechte vorbehalten", "mehr lesen", "weiter lesen", "jetzt anmelden", "cookies akzeptieren", "nach oben",
+    "tous droits réservés", "lire la suite", "en savoir plus", "se connecter", "accepter les cookies",
+    "todos los derechos", "derechos reservados", "leer más", "iniciar sesión", "aceptar cookies",
 )
 
 VERDICT = (
@@ -48,6 +55,7 @@ class LineRules:
     symbol_share: float = 0.5
     upper_share_of_letters: float = 0.6
     stutter_share: float = 0.3
+    furniture_share: float = 0.3
     fragment_words: int = 3
     max_lost_share: float = 0.3
 
@@ -91,10 +99,14 @@ def _failed_lines(block: arrow_text.Block, words: arrow_text.Words, lines: _Line
     again = np.zeros(len(words), dtype=bool)
     again[1:] = lowered.hashes[1:] == lowered.hashes[:-1]
     stutter = _counted(again, lines.first, stop) / n > rules.stutter_share
-    furniture = np.zeros(len(words), dtype=bool)
+    # Phrases are found whatever punctuation stands around their words.
+    bare = arrow_text.Words(block.lowered(), PUNCTUATION)
+    furniture = np.zeros(len(bare), dtype=bool)
     for size, known in phrases.items():
-        at, hashes = lowered.windows(size)
-        furniture[at[np.isin(hashes, known)]] = True
+        at, hashes = bare.windows(size)
+        for k in range(size):
+            furniture[at[np.isin(hashes, known)] + k] = True
+    bare_first, bare_stop = np.searchsorted(bare.starts, lines.starts), np.searchsorted(bare.starts, lines.ends)
     filled = lines.words > 0
     end = words.ends[np.maximum(stop - 1, 0)] if len(words) else np.zeros(len(stop), np.int64)
     tail = [data[np.maximum(end - k, 0)] if len(data) else np.zeros(len(end), np.uint8) for k in (1, 2, 3)]
@@ -104,7 +116,7 @@ def _failed_lines(block: arrow_text.Block, words: arrow_text.Words, lines: _Line
         | (share(SYMBOLS) > rules.symbol_share)
         | (shouted & (lines.words >= 2))
         | (stutter & (lines.words >= 4))
-        | (_counted(furniture, lines.first, stop) > 0)
+        | (_counted(furniture, bare_first, bare_stop) / np.maximum(bare_stop - bare_first, 1) > rules.furniture_share)
         | (~finished & (lines.words < rules.fragment_words))
     )
 

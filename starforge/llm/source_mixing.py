@@ -50,16 +50,14 @@ class MixingPlan:
     one keep their present proportions in what is left.  At most about
     ``labelled_documents`` labelled documents, chosen by a hash of their id,
     fit the classifier, which looks at the ``vocabulary`` most telling words: those whose
-    presence depends on the domain by a chi-squared score of ``least_score``,
-    beyond what chance gives among millions of words.  Documents of the domain
+    presence depends on the domain more than chance would make any one of all
+    words do.  Documents of the domain
     ``left_out`` get rate zero; one in ``held_out`` labelled documents then sets the cut.
     """
 
     weights: dict[str, float] = field(default_factory=lambda: {"toxic": 0.0})
     labelled_documents: int = 10_000
     vocabulary: int = 512
-    least_documents: int = 10
-    least_score: float = 40.0
     pull: float = 1000.0
     tolerance: float = 1e-3
     iterations: int = 60
@@ -75,23 +73,30 @@ def label_domains(labels: DataFrame) -> DataFrame:
 
 
 def _stems(text: Column) -> Column:
-    """The words in lower case, cut to five letters so that inflected and compound forms meet."""
+    """The words in lower case, cut to five letters so that inflected and compound forms meet.
+
+    Few documents of a rare domain are labelled, and whole words are too rare
+    among them: on labels that took no part, the cut finds more of such a domain.
+    """
     words = F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), BREAKS), "")
     return F.transform(words, lambda w: F.left(w, F.lit(5)))
 
 
 def _telling_words(labelled: DataFrame, plan: MixingPlan) -> list[str]:
-    """The words whose presence depends most on the domain, by the chi-squared statistic."""
+    """The words whose presence depends most on the domain, by the likelihood-ratio chi-squared statistic.
+
+    The best of w words without any such tie scores about 2 ln w, so a word
+    needs more than that.  This holds for few labels as for many.
+    """
     sizes = labelled.groupBy("domain").agg(F.count("*").alias("documents"))
     total = labelled.count()
     seen = labelled.select("domain", F.explode(F.array_distinct("words")).alias("word"))
     counts = seen.groupBy("word", "domain").agg(F.count("*").alias("n"))
+    # sum(2 n ln(n / expected)) over domains, for n documents spread like the domains.
     by_word = counts.join(F.broadcast(sizes), "domain").groupBy("word").agg(
-        F.sum("n").alias("n"), F.sum(F.pow("n", F.lit(2)) / F.col("documents")).alias("fit")
-    )
-    # sum((n - expected)^2 / expected) over domains, for n documents spread like the domains.
-    score = F.col("fit") * total / F.col("n") - F.col("n")
-    best = by_word.where(F.col("n") >= plan.least_documents).select("word", score.alias("score")).where(F.col("score") >= plan.least_score)
+        F.sum("n").alias("n"), F.sum(F.col("n") * F.log(F.col("n") / F.col("documents"))).alias("fit"))
+    scored = tables.stored(by_word.select("word", (2 * (F.col("fit") + F.col("n") * F.log(total / F.col("n")))).alias("score")), "word-scores")
+    best = scored.where(F.col("score") > 2 * np.log(max(2, scored.count())))
     return [r["word"] for r in best.orderBy(F.desc("score"), "word").limit(plan.vocabulary).collect()]
 
 
@@ -165,7 +170,7 @@ def fit_rates(scored: DataFrame, domains: list[str], plan: MixingPlan) -> list[f
 
     push = np.zeros(count)
     now, bend, total = totals(push.tolist())
-    if not total:
+    if not total or count < 2:
         return push.tolist()
     named = np.array([plan.weights.get(d, 0.0) for d in domains])
     free = np.array([d not in plan.weights for d in domains])

@@ -81,6 +81,14 @@ def test_line_cleaning_cuts_bad_lines(spark):
     assert not got[1].kept
 
 
+def test_a_sentence_may_mention_boilerplate(spark):
+    # Made up sentences around common phrases.
+    sentence = prose(8, 75).replace("\n", "") + " Visitors must sign in at the desk. Many criticised the privacy policy. " + prose(9, 75).replace("\n", "")
+    rows = [(1, sentence), (2, "Visitors must sign in at the desk.\n" + prose(8, 60)), (3, "Sign in | Read more\nAlle Rechte vorbehalten.\n" + prose(8, 60))]
+    got = {r.doc_id: (r.n_failed_lines, r.kept) for r in line_cleaning.clean_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: (0, True), 2: (0, True), 3: (2, True)}
+
+
 def test_benchmark_overlap(spark, docs, rows):
     items = [(1, prose(3, 150)[30:260]), (2, "SINGLE"), (3, None), (4, "--"), (4, prose(2, 90)[50:190]), (None, "changed")]
     word = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -102,6 +110,21 @@ def test_benchmark_overlap(spark, docs, rows):
     assert benchmark_overlap.find_benchmark_passages(docs, bench.limit(0)).where("n_hit > 0").count() == 0
 
 
+def test_huge_benchmark_items_are_cut_with_an_overlap(spark):
+    text = prose(11, 400)
+    parts = list(benchmark_overlap._cut_item(text, 10, 60))
+    words = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered(t))
+    windows = lambda t: {tuple(words(t)[i : i + 10]) for i in range(len(words(t)) - 9)}
+    assert len(parts) > 5 and max(len(words(p)) for p in parts) <= 60 and set.union(*map(windows, parts)) == windows(text)
+    many = " ".join(f"w{i}" for i in range(9000))
+    bench = spark.createDataFrame([("small", prose(12, 30)), ("huge", many)], "item_id string, text string")
+    docs = spark.createDataFrame([(1, "x " + " ".join(f"w{i}" for i in range(2990, 3020)) + " y"), (2, prose(12, 30)), (3, "w1 w3 " * 9)],
+                                 "doc_id long, text string")
+    found = {r.doc_id: (r.n_hit, r.item_ids) for r in benchmark_overlap.find_benchmark_passages(docs, bench, portion_words=3000).collect()}
+    assert found == {1: (30, ["huge"]), 2: (30, ["small"]), 3: (0, [])}
+    assert benchmark_overlap.find_benchmark_passages(docs.where("false"), bench.limit(1)).count() == 0
+
+
 def test_near_duplicates(docs, rows, none):
     sets = []
     for _, text, _ in rows:
@@ -266,7 +289,26 @@ def test_token_counts_add_up(docs):
     assert all(r.text_tokens == len((r.text or "").replace("ab", "a").encode()) for r in found)
 
 
-def test_source_mixing_meets_targets(spark, data_dir):
+def test_long_white_space_is_encoded_like_short():
+    ranks = {bytes([i]): i for i in range(256)} | {t: 256 + k for k, t in enumerate([b"  ", b"    ", b" \n", b"\n\n", b" a", b"   ", "\u3000".encode()[:2]])}
+    short_runs = token_counts.Encoder(ranks, re.compile(f"[{token_counts.WHITE_SPACE}]{{3,}}"))
+    rng = random.Random(4)
+    for _ in range(500):
+        text = "".join(rng.choice(["a", "b", "1", ".", " ", " ", " ", "\n", "\t", "\u3000", "\x1c", "é"]) for _ in range(rng.randint(0, 40)))
+        assert short_runs.tokens(text).tolist() == short_runs.split.encode(text, disallowed_special=())
+    assert len(token_counts.Encoder(ranks).tokens(" " * 2_000_000 + "a")) == 500_001
+
+
+def test_tokens_of_sections(spark):
+    ranks = {bytes([i]): i for i in range(256)}
+    texts = ["one\n\ntwo\n \n\nthree", "\n\n", "", None, "é", "a\n\n", " " * 1_200_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.section_tokens for r in token_counts.count_tokens_by_field(docs, ["doc_id", "text"], ranks, sections="text").collect()}
+    assert got == {0: [5, 7, 5], 1: [2], 2: [0], 3: [0], 4: [2], 5: [3], 6: [1_200_000]}
+    assert token_counts.count_tokens_by_field(docs.where("false"), ["text"], ranks).count() == 0
+
+
+def test_source_mixing_tells_toxic_documents(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     docs, labels = spark.read.parquet(f"{root}/documents.parquet"), spark.read.parquet(f"{root}/labels.parquet")
     found = source_mixing.mix_sources(docs, docs, labels.where("doc_id % 4 <> 0")).join(labels, "doc_id").where("doc_id % 4 = 0").toPandas()
@@ -299,3 +341,23 @@ def test_source_mixing_without_labels(spark, docs, none):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert {r.rate for r in source_mixing.mix_sources(docs, docs, labels).collect()} == {1.0}
     assert source_mixing.mix_sources(none, none, labels).count() == 0
+
+
+def test_pipeline_on_odd_rows(spark, tmp_path):
+    # Made up documents with columns named like those of the operators.
+    texts = [prose(1, 120), prose(1, 120), prose(2, 90), "A short but proper sentence.", None, "", " ", prose(3, 60) + " " * 1_000_001, prose(4, 9000),
+             "password = hunter22 " + prose(5, 70), prose(6, 40) + prose(7, 40)]
+    form = "doc_id long, text string, rate string, kept string, keeper int, n_words string, n_hit int, n_chars long"
+    docs = spark.createDataFrame([(i, t, "own", "own", i, None, 5, 0) for i, t in enumerate(texts)] + [(2, texts[2], "own", "own", 2, None, 5, 0)], form)
+    docs.write.parquet(f"{tmp_path}/full/documents.parquet")
+    docs.where("false").write.parquet(f"{tmp_path}/empty/documents.parquet")
+    for folder in ("full", "empty"):
+        spark.createDataFrame([("b", prose(7, 40))], "item_id string, text string").write.parquet(f"{tmp_path}/{folder}/benchmark.parquet")
+        spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/{folder}/labels.parquet")
+    got = corpus_pipeline.run(spark, f"{tmp_path}/full")
+    rows = {r.doc_id: r for r in got.collect()}
+    assert sorted(rows) == [0, 2, 3, 7, 8, 9] and got.count() == 6
+    assert set(got.columns) == set(docs.columns)
+    assert {i: (r.kept, r.keeper, r.n_hit, r.rate, r.n_chars) for i, r in rows.items()} == {i: ("own", i, 5, 1.0, len(r.text)) for i, r in rows.items()}
+    assert rows[9].text.startswith("[secret]")
+    assert corpus_pipeline.run(spark, f"{tmp_path}/empty").count() == 0
