@@ -104,3 +104,19 @@ def next_greater(df: DataFrame, key: str, column: str, bucket: Column) -> DataFr
     values = df.where(F.col(key).isNotNull()).select(key, column).distinct()
     after = sequence_context(values, key, [column], bucket, nxt=[column]).select(key, column, f"_next_{column}")
     return df.join(after, [key, column], "left")
+
+
+def last_value_so_far(df: DataFrame, key: str, order: Sequence[str], column: str, bucket: Column) -> DataFrame:
+    """Add ``_last_<column>``: the last value of ``column`` that isn't null among the rows of ``key`` up to this one.
+
+    ``order`` and ``bucket`` are as in :func:`sequence_context`.  A row with a
+    null key or bucket has only its own slice to look back on.
+    """
+    b, found = "_bucket", f"_last_{column}"
+    local = df.withColumn(b, bucket).repartition(key, b)
+    slice_so_far = Window.partitionBy(key, b).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = local.withColumn(found, F.last(column, ignorenulls=True).over(slice_so_far))
+    summary = local.groupBy(key, b).agg(F.max_by(found, F.struct(*order)).alias("_end"))
+    earlier = Window.partitionBy(key).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.select(key, b, F.last("_end", ignorenulls=True).over(earlier).alias("_carried"))
+    return local.join(summary, [key, b], "left").select(*df.columns, F.coalesce(found, "_carried").alias(found))

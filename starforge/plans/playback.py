@@ -1,4 +1,4 @@
-"""Reports on how songs are listened to and matched: skips, songs playing at once, and links the play facts disagree on."""
+"""Reports on how songs are listened to and matched: skips, reactions, songs playing at once, and links the play facts disagree on."""
 
 from __future__ import annotations
 
@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starforge.functions.time import epoch_ms_to_timestamp
-from starforge.operators.sequences import HOUR_MS, hour_bucket, next_greater, sequence_context
-from starforge.plans.music import is_play, unique_events
+from starforge.operators.sequences import HOUR_MS, hour_bucket, last_value_so_far, next_greater, sequence_context
+from starforge.plans.music import PLAY_PAGE, is_play, unique_events
 from starforge.sources import feeds
 from starforge.sources.staging import stage_song_files
 
@@ -54,6 +54,25 @@ def peak_concurrent_plays(spark: SparkSession, root: str) -> DataFrame:
     return per_day.groupBy("day").agg(best).select("day", F.col("best.n").alias("peak"), epoch_ms_to_timestamp(-F.col("best.minus_at")).alias("peak_at"))
 
 
+#: Pages on which a listener reacts to a song, and the columns that count them.
+REACTIONS = {"Thumbs Up": "thumbs_up", "Thumbs Down": "thumbs_down", "Add to Playlist": "playlist_adds"}
+
+
+def song_reactions(spark: SparkSession, root: str) -> DataFrame:
+    """Likes, dislikes and playlist additions per song, each credited to the song last played before it.
+
+    At one position of a session, reactions sort before plays, so a reaction
+    never counts for a play that isn't earlier.
+    """
+    log = feeds.listen_log(spark, root).where(F.col("page").isin(PLAY_PAGE, *REACTIONS) & F.col("ts").isNotNull())
+    events = unique_events(log, "sessionId", "ts", "itemInSession", "page", "artist", "song")
+    events = events.withColumns({"is_play": is_play(), "played": F.when(is_play(), F.struct("artist", "song"))})
+    credited = last_value_so_far(events, "sessionId", ["ts", "itemInSession", "is_play", "artist", "song"], "played", hour_bucket(F.col("ts")))
+    counts = {PLAY_PAGE: "plays", **REACTIONS}
+    return credited.where(F.col("_last_played").isNotNull()).groupBy("_last_played.artist", "_last_played.song").agg(
+        *[F.count_if(F.col("page") == page).alias(name) for page, name in counts.items()])
+
+
 def play_match_differences(spark: SparkSession, root: str) -> DataFrame:
     """Songs whose plays find more records by title and artist than by whole-second duration too.
 
