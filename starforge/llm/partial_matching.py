@@ -14,7 +14,8 @@ two scores compare.
 Neither the counts nor the texts ever meet in one place.  Texts are dealt into
 shards of bounded size.  A shard asks for the probabilities of the byte
 strings and words it holds, the trie is worked out in subtrees (all contexts
-with the same last two bytes), and the answers go back to the shard.
+with the same last two bytes, or the same last three where two are very
+common), and the answers go back to the shard.
 
 Null and empty texts consist of the end mark.  Repeated rows are scored alike.
 A document without an id counts as a training document.
@@ -95,11 +96,13 @@ def _count_shard(order: int):
     return count
 
 
-def escape_probabilities(keys: np.ndarray, learned: np.ndarray, order: int, pairs: np.ndarray) -> np.ndarray:
+def escape_probabilities(keys: np.ndarray, learned: np.ndarray, order: int, pairs: np.ndarray, followed: np.ndarray | None = None) -> np.ndarray:
     """log10 P(last byte | the bytes before it) for byte strings whose contexts end in the same two bytes.
 
     ``learned`` has their counts, 0 for strings that only scored texts hold.
     ``pairs[a, b]`` is how often byte b followed byte a in all training texts.
+    If the strings are only those whose contexts share a third byte too,
+    ``followed[b]`` is how often b followed the last two in all training texts.
     """
     last, previous = keys & 0xFF, (keys >> 8) & 0xFF
     single = pairs.sum(axis=0)
@@ -109,7 +112,10 @@ def escape_probabilities(keys: np.ndarray, learned: np.ndarray, order: int, pair
     if order:
         seen[1], total[1] = pairs[previous, last], pairs.sum(axis=1)[previous]
         kinds[1], shadow[1] = np.count_nonzero(pairs, axis=1)[previous], ((pairs > 0) @ single)[previous]
-    for k in range(2, order + 1):
+    if followed is not None:
+        seen[2], total[2], kinds[2] = followed[last], followed.sum(), np.count_nonzero(followed)
+        shadow[2] = ((followed > 0) * pairs[previous[:1]]).sum()
+    for k in range(2 if followed is None else 3, order + 1):
         strings, example, of_string = np.unique(keys & ((1 << 8 * (k + 1)) - 1), return_index=True, return_inverse=True)
         count = np.bincount(of_string, weights=learned, minlength=len(strings))
         _, context = np.unique(strings >> 8, return_inverse=True)
@@ -161,13 +167,14 @@ def _score_shard(order: int, tokens: float):
     return score
 
 
-def score_texts(docs: DataFrame, held_out: Column, order: int = 5, shard_bytes: int = 16 << 20) -> DataFrame:
+def score_texts(docs: DataFrame, held_out: Column, order: int = 5, shard_bytes: int = 16 << 20, subtree_strings: int = 4_000_000) -> DataFrame:
     """Learn from the documents that are not held out and score all of them.
 
     Returns ``doc_id``, ``held_out``, ``n_tokens`` (words and the end),
     ``n_known`` (tokens seen in training), ``train_tokens``, ``base_score``
     (log10 probability by add-one word frequencies) and ``score`` (log10
     probability by this model).  ``order`` may be 1 to 6.
+    A subtree of more than ``subtree_strings`` different strings is dealt out by one more byte.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = size // shard_bytes + 1
@@ -190,13 +197,21 @@ def score_texts(docs: DataFrame, held_out: Column, order: int = 5, shard_bytes:
     for pair, n in grams.groupBy(F.col("key").bitwiseAND(0xFFFF)).agg(F.sum("learned")).collect():
         pairs[pair >> 8, pair & 0xFF] = n
 
+    ending = F.shiftright("key", 8).bitwiseAND(0xFFFF)
+    # A subtree is large only if it holds a good part of all strings, so few are; each has at most 256 following bytes.
+    large = [r[0] for r in grams.groupBy(ending).count().where(F.col("count") > subtree_strings).collect()] if order > 2 else []
+    followed = {e: np.zeros(256) for e in large}
+    if large:
+        for triple, n in grams.where(ending.isin(large)).groupBy(F.col("key").bitwiseAND(0xFFFFFF)).agg(F.sum("learned")).collect():
+            followed[triple >> 8][triple & 0xFF] = n
+
     def subtree(table: pa.Table) -> pa.Table:
         keys = table.column("key").to_numpy()
-        score = escape_probabilities(keys, table.column("learned").to_numpy(), order, pairs)
+        score = escape_probabilities(keys, table.column("learned").to_numpy(), order, pairs, followed.get(int(keys[0]) >> 8 & 0xFFFF))
         return pa.table({"kind": np.full(len(keys), GRAM, dtype=np.int8), "key": keys, "value": np.rint(score * SCALE).astype(np.int64)})
 
-    ending = F.shiftright("key", 8).bitwiseAND(0xFFFF)
-    gram_scores = grams.groupBy(ending.alias("ending")).applyInArrow(subtree, "kind byte, key long, value long")
+    third = F.when(ending.isin(large), F.shiftright("key", 24).bitwiseAND(0xFF)).otherwise(-1) if large else F.lit(-1)
+    gram_scores = grams.groupBy(ending.alias("ending"), third.alias("third")).applyInArrow(subtree, "kind byte, key long, value long")
     values = held.select("shard", "kind", "key").join(gram_scores.unionByName(word_counts), ["kind", "key"])
     scored = dealt.groupBy("shard").cogroup(values.groupBy("shard")).applyInArrow(
         _score_shard(order, train_tokens + kinds + 1.0), "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"

@@ -20,6 +20,11 @@ in a small sample of texts are anchors only for windows made of nothing else;
 their snippets end where the common passage ends, so they are few, however many
 texts hold the passage.  The sample decides how work is dealt, not what is found.
 
+An anchor may still have very many different snippets.  A window reaches at least
+half of its other bytes to one side of the anchor, so snippets of such an anchor
+are dealt out twice, by that many bytes before it and by as many after it: two
+equal windows meet at least once.
+
 Null and empty texts have no bytes.  Repeated rows count as other places, so
 their passages are repeats of each other.
 """
@@ -32,13 +37,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.llm import arrow_text, tables
 
 ANCHOR_BYTES = 32
 SAMPLE_DOCUMENTS, COMMON_IN_SAMPLE = 2_000, 20
+#: An anchor with more different snippets than this is dealt out by what stands beside it.
+MANY_SNIPPETS = 20_000
 
 
 def _gram_hashes(block: arrow_text.Block) -> np.ndarray:
@@ -167,11 +174,31 @@ def _cut_snippets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for text, asked in zip(batch.column("text"), batch.column("asked")):
             data, asked = text.as_py().encode(), asked.as_py()
             yield pa.RecordBatch.from_pylist([
-                {"anchor": a["anchor"], "content": a["content"], "before": a["before"], "bytes": data[a["start"] : a["start"] + a["size"]]}
+                {"anchor": a["anchor"], "content": a["content"], "many": a["many"], "before": a["before"], "bytes": data[a["start"] : a["start"] + a["size"]]}
                 for a in asked
             ])
 
 
+def _meeting_points(length: int) -> Column:
+    """Where a snippet meets others: at its anchor, or for an anchor with many snippets at what stands on either side of it."""
+    reach, after = (length - ANCHOR_BYTES + 1) // 2, F.col("before") + ANCHOR_BYTES
+    left = F.when(F.col("before") >= reach, F.xxhash64("anchor", F.lit(0), F.substring("bytes", F.col("before") - reach + 1, F.lit(reach))))
+    right = F.when(F.octet_length("bytes") - after >= reach, F.xxhash64("anchor", F.lit(1), F.substring("bytes", after + 1, F.lit(reach))))
+    return F.when(F.col("many"), F.array_compact(F.array(left, right))).otherwise(F.array("anchor"))
+
+
+def _first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Leave out the second copy of a snippet whose two meeting points fell into one partition, or it would repeat itself."""
+    seen = set()
+    for batch in batches:
+        keep = np.ones(batch.num_rows, dtype=bool)
+        for i in np.flatnonzero(batch.column("many").to_numpy(zero_copy_only=False)):
+            snippet = batch.column("anchor")[i].as_py(), batch.column("content")[i].as_py()
+            keep[i] = snippet not in seen
+            seen.add(snippet)
+        yield batch if keep.all() else batch.filter(pa.array(keep))
+
+
 def _digests(with_bytes: bool):
     """Sizes and digest of each text without its spans, and what is left if asked for."""
     def work(batch: pa.RecordBatch) -> list:
@@ -196,7 +223,7 @@ def _digests(with_bytes: bool):
 
 
 def remove_repeated_passages(docs: DataFrame, text: str = "text", length: int = 400, keep: list[str] | None = None,
-                             cleaned: str | None = None) -> DataFrame:
+                             cleaned: str | None = None, many_snippets: int = MANY_SNIPPETS) -> DataFrame:
     """Add ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs) and ``kept_sha256`` (digest of what is left).
 
     One row out for each row in.  ``cleaned`` names a column for what is left,
@@ -227,20 +254,22 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", length: int =
     twice = tables.stored(found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "repeated-anchors")
     found = tables.stored(found.join(twice, "anchor"), "repeated-snippets")
     distinct = found.groupBy("anchor", "content").agg(F.count("*").alias("copies"), F.min(F.struct("row", "start", "before", "size")).alias("at"))
-    several = distinct.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1").select("anchor")
+    several = distinct.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1").select(
+        "anchor", (F.col("kinds") > many_snippets).alias("many"))
     asked = distinct.join(several, "anchor").groupBy(F.col("at.row").alias("row")).agg(
-        F.collect_list(F.struct("at.start", "at.before", "at.size", "anchor", "content")).alias("asked"))
+        F.collect_list(F.struct("at.start", "at.before", "at.size", "anchor", "content", "many")).alias("asked"))
     # Most texts repeat nothing; only the others move, and only once in full.
     needed = found.select("row").distinct().join(asked, "row", "left")
     bodies = tables.stored(texts.select("row", "text").join(needed.hint("shuffle_hash"), "row"), "texts-with-repeats")
-    snippets = bodies.where("asked is not null").mapInArrow(_cut_snippets, "anchor long, content long, before long, bytes binary")
+    snippets = bodies.where("asked is not null").mapInArrow(_cut_snippets, "anchor long, content long, many boolean, before long, bytes binary")
+    snippets = snippets.withColumn("meets", F.explode(_meeting_points(length)))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: list[tuple[np.ndarray, np.ndarray]] = []
 
         def lined_up():
             at = 0
-            for batch in batches:
+            for batch in _first_copies(batches):
                 first = width - 1 - batch.column("before").to_numpy()
                 known.append((batch.column("anchor").to_numpy(), batch.column("content").to_numpy()))
                 for k in range(0, batch.num_rows, 4096):
@@ -254,7 +283,7 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", length: int =
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in (anchor[number], content[number], low, high)],
                                              names=["anchor", "content", "low", "high"])
 
-    partly = snippets.repartition("anchor").mapInArrow(compare, "anchor long, content long, low long, high long")
+    partly = snippets.repartition("meets").mapInArrow(compare, "anchor long, content long, low long, high long")
     whole = distinct.where("copies > 1").select("anchor", "content", F.lit(None).cast("long").alias("low"), F.lit(None).cast("long").alias("high"))
     at_column = F.col("start") + F.col("before") - (width - 1)
     covered = found.join(partly.unionByName(whole), ["anchor", "content"]).select(

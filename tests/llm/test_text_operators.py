@@ -174,8 +174,9 @@ def test_repeated_passages(docs, rows, none):
                 gone[i : i + length] = True
         left = bytes(b for b, g in zip(d, gone) if not g)
         want[doc_id, len(d), int(gone.sum()), int(np.count_nonzero(np.diff(np.append(False, gone).astype(int)) == 1)), left] += 1
-    found = repeated_passages.remove_repeated_passages(docs, length=length, cleaned="left").collect()
-    assert Counter((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.left)) for r in found) == want
+    for many in (1, 20_000):
+        found = repeated_passages.remove_repeated_passages(docs, length=length, cleaned="left", many_snippets=many).collect()
+        assert Counter((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.left)) for r in found) == want
     assert all(r.kept_sha256 == hashlib.sha256(r.left).hexdigest() for r in found)
     assert repeated_passages.remove_repeated_passages(none).count() == 0
 
@@ -194,6 +195,58 @@ def test_partial_matching(docs, rows):
     assert all(r.score < 0 and r.train_tokens == total for r in found)
 
 
+def test_passages_around_one_anchor_with_many_neighbours(spark):
+    # Every text has the same short string in the middle, and a passage that another text repeats on either side or over both.
+    middle, near = "the very same middle of all texts", [prose(20 + i, 60)[:230] for i in range(8)]
+    texts = [prose(40 + i, 9) + near[i % 4] + middle + near[4 + i // 4] + prose(60 + i, 9) for i in range(16)]
+    length = 150
+    count = Counter(t[i : i + length] for t in map(str.encode, texts) for i in range(len(t) - length + 1))
+    want = {}
+    for k, t in enumerate(map(str.encode, texts)):
+        want[k] = len({j for i in range(len(t) - length + 1) if count[t[i : i + length]] > 1 for j in range(i, i + length)})
+    data = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for many in (1, 20_000):
+        assert {r.doc_id: r.n_removed for r in repeated_passages.remove_repeated_passages(data, length=length, many_snippets=many).collect()} == want
+
+
+@pytest.mark.parametrize("subtree_strings", [0, 40, 4_000_000])
+def test_scores_equal_plain_partial_matching(spark, docs, rows, subtree_strings):
+    order, short = 4, [r for r in rows if r[0] != 10]
+    symbols = lambda t: [0xFE] * order + list(" ".join(WORD.findall(lowered(t))).encode()) + [0xFF]
+    after = [Counter() for _ in range(order + 1)]
+    for doc_id, text, _ in short:
+        s = symbols(text)
+        for i in range(order, len(s) if doc_id is None or doc_id % 3 != 1 else 0):
+            for k in range(order + 1):
+                after[k][tuple(s[i - k : i + 1])] += 1
+    follows: dict[tuple, dict] = {}
+    for level in after:
+        for string, n in level.items():
+            follows.setdefault(string[:-1], {})[string[-1]] = n
+
+    def score(text: str | None) -> float:
+        s, bits = symbols(text), 0.0
+        for i in range(order, len(s)):
+            out: set[int] = set()
+            for k in range(order, -1, -1):
+                known = {b: n for b, n in follows.get(tuple(s[i - k : i]), {}).items() if b not in out}
+                if known:
+                    bits += math.log10((known.get(s[i]) or len(known)) / (sum(known.values()) + len(known)))
+                    if s[i] in known:
+                        break
+                    out |= set(known)
+            else:
+                bits -= math.log10(256 - len(out))
+        return bits
+
+    data = docs.where("doc_id is null or doc_id <> 10")
+    found = partial_matching.score_texts(data, F.col("doc_id") % 3 == 1, order, subtree_strings=subtree_strings).collect()
+    key = lambda pair: (pair[0] is None, pair)
+    got = sorted(((r.doc_id, r.score) for r in found), key=key)
+    want = sorted(((doc_id, score(text)) for doc_id, text, _ in short), key=key)
+    assert [g[0] for g in got] == [w[0] for w in want] and np.allclose([g[1] for g in got], [w[1] for w in want], atol=1e-3)
+
+
 def test_byte_probabilities_add_up_to_one():
     text = [0xFE, 0xFE, 0xFE, *b"abracadabra alakazam abra", 0xFF]
     grams = Counter(int.from_bytes(bytes(text[i : i + 4]), "big") for i in range(len(text) - 3))
