@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import pathlib
+
+from starforge.sources.readers import many_small_files, scan_whole_files
 from starforge.sources.staging import song_documents, song_file_rejects, stage_listen_events, stage_song_files
 
 # Song documents made up for the test.
@@ -71,3 +74,12 @@ def test_number_texts_are_no_numbers_for_the_document_reader(spark):
     body = '{"duration": "NaN", "artist_latitude": "1.5", "artist_longitude": 2, "num_songs": true, "year": 2001}'
     row = song_documents(spark.createDataFrame([("a", body)], "path string, body string")).first()
     assert (row.duration, row.artist_latitude, row.artist_longitude, row.num_songs, row.year) == (None, None, 2.0, None, 2001)
+
+
+def test_small_files_share_tasks(spark, scratch):
+    for i in range(1500):
+        (pathlib.Path(scratch) / f"{i}.json").write_text("{}")
+    with many_small_files(spark):
+        files = scan_whole_files(spark, scratch)
+        assert files.count() == 1500
+        assert files.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism + 1
