@@ -28,6 +28,12 @@ def test_partitioned_round_trip_keeps_types_and_nulls(spark, scratch):
     assert "PartitionFilters" in plan and "year" in plan
 
 
+def test_many_folders_are_written_whole(spark, scratch):
+    df = spark.range(300).selectExpr("cast(id as string) as id", "id % 3 as year", "cast(id as string) as artist_id")
+    write_parquet_partitioned(df, f"{scratch}/songs", ["year", "artist_id"], many_folders=True)
+    assert sorted(scan_parquet(spark, f"{scratch}/songs", SCHEMA).collect()) == sorted(df.collect())
+
+
 def test_by_month_fails_on_rerun_unless_overwriting(spark, scratch):
     import datetime as dt
 
