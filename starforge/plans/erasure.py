@@ -28,7 +28,7 @@ def departed_users(log: DataFrame) -> DataFrame:
 
 
 def erase_rows(rows: DataFrame, user: Column, erased: DataFrame, path: str, progress: str, folders: Sequence[str] = (),
-               file_format: str = "parquet") -> None:
+               file_format: str = "parquet", **options: str) -> None:
     """Rewrite a dataset without the rows of the ``erased`` users; rows without a user stay.
 
     ``rows`` is what ``path`` holds, in ``folders`` named by those columns.  Only folders
@@ -51,10 +51,10 @@ def erase_rows(rows: DataFrame, user: Column, erased: DataFrame, path: str, prog
     if touched.isEmpty():
         return
     if not folders:
-        kept.write.mode("overwrite").format(file_format).save(path)
+        kept.write.mode("overwrite").format(file_format).options(**options).save(path)
         return
     (kept.hint("rebalance", *folders).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*folders).format(file_format).save(path))
+     .partitionBy(*folders).format(file_format).options(**options).save(path))
     # Spark replaces only folders that get a row, so those that lost all of theirs are emptied one by one.
     name = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.getPartitionPathString
     for emptied in touched.select(*folders).exceptAll(kept.select(*folders).distinct()).collect():
@@ -66,7 +66,7 @@ def erase_departed_users(spark: SparkSession, log_path: str, model_path: str, re
     """Erase departed users from JSON-lines log files and from the users and plays built from them; return the plays.
 
     Log files lie in folders ``file=<name>``.  Their remaining lines are kept
-    as they are written, whatever fields they have.
+    as they are written, whatever fields they have; rewritten files are packed with gzip.
     """
     lines = spark.read.schema("value string, file string").text(log_path)
     event = F.from_json("value", "userId string, page string")
@@ -76,5 +76,5 @@ def erase_departed_users(spark: SparkSession, log_path: str, model_path: str, re
     plays = scan_parquet(spark, f"{model_path}/songplays", lake.SONGPLAYS)
     erase_rows(plays, F.col("user_id"), erased, f"{model_path}/songplays", f"{request}/songplays", ["year", "month"])
     erase_rows(scan_parquet(spark, f"{model_path}/users"), F.col("user_id"), erased, f"{model_path}/users", f"{request}/users")
-    erase_rows(lines, event["userId"], erased, log_path, f"{request}/log", ["file"], "text")
+    erase_rows(lines, event["userId"], erased, log_path, f"{request}/log", ["file"], "text", compression="gzip")
     return scan_parquet(spark, f"{model_path}/songplays", lake.SONGPLAYS)
