@@ -18,7 +18,7 @@ def run_log_dedup(
     """
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        append_new_events(spark, df, batch_id, store_path).unpersist()
+        append_new_events(spark, df, batch_id, store_path)
 
     query = (
         read_log_stream(spark, landing_dir, max_files_per_trigger).writeStream.option("checkpointLocation", checkpoint)

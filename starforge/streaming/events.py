@@ -8,9 +8,8 @@ partitioned by event day.  Only the days present in the
 batch are read back to find earlier copies, so a batch costs what it
 touches, not the whole history.
 
-Batches are idempotent: rows are tagged with the batch id, earlier copies
-are looked up only in earlier batches, and a replayed batch skips rows it
-already wrote.  The store is therefore also the output of the streaming
+Batches are idempotent: rows are tagged with the batch id, and a replayed
+batch skips rows it already wrote.  The store is therefore also the output of the streaming
 deduplication job.
 """
 
@@ -24,7 +23,6 @@ from pyspark.sql import types as T
 from starforge.functions.time import epoch_ms_to_timestamp
 from starforge.plans.music import event_key
 from starforge.sources import schemas
-from starforge.sources.writers import write_parquet_partitioned
 
 EVENT_COLUMNS = schemas.LISTEN_EVENT_COLUMNS
 STORE_SCHEMA = T.StructType(
@@ -33,6 +31,8 @@ STORE_SCHEMA = T.StructType(
        T.StructField("batch_id", T.LongType()), T.StructField("event_day", T.DateType())]
 )
 KEY = ["event_h1", "event_h2"]
+#: A day with more arriving events than this is compared and written by several tasks.
+EVENTS_PER_TASK = 2_000_000
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
@@ -45,41 +45,33 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
         return spark.createDataFrame([], STORE_SCHEMA)
 
 
-def append_new_events(spark: SparkSession, batch: DataFrame, batch_id: int, path: str) -> DataFrame:
-    """Store the batch's events that earlier batches did not store; return them.
+def unseen_events(batch: DataFrame, stored: DataFrame, pieces: int = 1) -> DataFrame:
+    """One row for each event of ``batch`` whose key isn't among the ``stored`` ones, dealt out by day.
 
-    Events are matched on their 128-bit content key (stored with them), so
-    looking up earlier copies is a join on two longs.  The returned rows are
-    cached; recomputing them later gives the same rows, because earlier
-    copies are looked up only in batches before this one.
+    Copies of an event share its day.  So the batch and the stored keys are
+    dealt out by day once, each day in ``pieces``, and are compared and can be
+    written from there: whole events move a single time.
     """
-    key = event_key()
-    keyed = batch.withColumn("_k", key)
-    unique = keyed.groupBy("_k").agg(
-        F.min("log_file").alias("log_file"), *[F.first(c).alias(c) for c in EVENT_COLUMNS]
-    ).select(
-        *EVENT_COLUMNS, "log_file", F.col("_k.h1").alias("event_h1"), F.col("_k.h2").alias("event_h2"),
-        F.to_date(epoch_ms_to_timestamp("ts")).alias("event_day"),
-    ).persist()
-    try:
-        days = [r[0] for r in unique.select("event_day").distinct().collect()]
-        in_days = F.col("event_day").isin([d for d in days if d is not None])
-        if None in days:
-            in_days = in_days | F.col("event_day").isNull()
-        nearby = read_store(spark, path).where(in_days).select(*KEY, "batch_id")
-        earlier = nearby.where(F.col("batch_id") < batch_id).select(*KEY)
-        new = unique.join(earlier, KEY, "left_anti").withColumn("batch_id", F.lit(batch_id).cast("long")).persist()
-        if new.count() == 0:
-            return new
-        mine = nearby.where(F.col("batch_id") == batch_id).select(*KEY)
-        to_write = new.join(mine, KEY, "left_anti").persist()
-        # An empty partitioned append would leave a file without a partition folder; skip it.
-        if not to_write.isEmpty():
-            write_parquet_partitioned(to_write.select(*STORE_SCHEMA.fieldNames()), path, ["event_day"], mode="append")
-        to_write.unpersist()
-        return new
-    finally:
-        unique.unpersist()
+    arrived = batch.select(F.to_date(epoch_ms_to_timestamp("ts")).alias("event_day"), event_key().alias("_k"), "log_file",
+                           F.struct(*EVENT_COLUMNS).alias("event"))
+    arrived = arrived.select("event_day", F.col("_k.h1").alias("event_h1"), F.col("_k.h2").alias("event_h2"), "log_file", "event")
+    known = stored.select("event_day", *KEY, F.lit(True).alias("stored"))
+    together = arrived.unionByName(known, allowMissingColumns=True).withColumn("piece", F.pmod("event_h1", F.lit(pieces)))
+    return together.repartition("event_day", "piece").groupBy("event_day", "piece", *KEY).agg(
+        F.min("log_file").alias("log_file"), F.first("event", ignorenulls=True).alias("event"), F.max("stored").alias("stored")
+    ).where("stored is null").select("event.*", "log_file", *KEY, "event_day")
+
+
+def append_new_events(spark: SparkSession, batch: DataFrame, batch_id: int, path: str) -> DataFrame:
+    """Store the batch's events that earlier batches did not store; return them, read back from the store."""
+    per_day = {r[0]: r[1] for r in batch.groupBy(F.to_date(epoch_ms_to_timestamp("ts"))).count().collect()}
+    in_days = F.col("event_day").isin([d for d in per_day if d is not None])
+    if None in per_day:
+        in_days = in_days | F.col("event_day").isNull()
+    stored = read_store(spark, path).where(in_days & (F.col("batch_id") <= batch_id))
+    new = unseen_events(batch, stored, 1 + max(per_day.values(), default=0) // EVENTS_PER_TASK)
+    new.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").partitionBy("event_day").parquet(path)
+    return read_store(spark, path).where(in_days & (F.col("batch_id") == batch_id))
 
 
 def stored_events(spark: SparkSession, path: str) -> DataFrame:

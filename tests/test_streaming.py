@@ -10,6 +10,7 @@ from starforge.sources import feeds
 from starforge.sources.staging import stage_song_files
 from starforge.streaming.activity import current_daily_active_users, run_daily_active_pairs
 from starforge.streaming.dedup import deduplicated_log, run_log_dedup
+from starforge.streaming.events import append_new_events, read_store, unseen_events
 from starforge.streaming.plays import current_plays_per_hour, run_incremental_play_load, run_plays_per_hour
 from starforge.streaming.sessions import current_sessions, run_gap_sessions
 from tests.compare import diff
@@ -86,3 +87,16 @@ def test_many_small_batches_merge_sessions_exactly(spark, data_dir, scratch):
     same(current_sessions(spark, f"{scratch}/sessions", f"{scratch}/tomb"), listening.listening_sessions_by_gap(spark, root))
     batches = spark.read.parquet(f"{scratch}/sessions").select("batch_id").distinct().count()
     assert batches > 3
+
+
+def test_arriving_events_move_once_and_are_stored_once(spark, data_dir, scratch):
+    log = feeds.listen_log(spark, f"{data_dir}/odd")
+    store, distinct = f"{scratch}/store", log.drop("log_file").distinct().count()
+    for batch_id, new in ((0, distinct), (0, distinct), (1, 0)):
+        assert append_new_events(spark, log, batch_id, store).count() == new
+        assert read_store(spark, store).count() == distinct
+    nothing = read_store(spark, f"{scratch}/none")
+    in_pieces = unseen_events(log, nothing, pieces=5)
+    same(in_pieces.select(*log.columns), listening.listen_log_dedup(spark, f"{data_dir}/odd").select(*log.columns))
+    plan = unseen_events(log, nothing)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
