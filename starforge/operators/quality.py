@@ -101,6 +101,11 @@ def references(table: str, column: str) -> tuple[str, str]:
     return table, column
 
 
+def _with_zeros(declared: DataFrame, found: DataFrame, on: list[str]) -> DataFrame:
+    """Every declared rule with its violations.  ``found`` holds sums, so no task gets all keys of a column."""
+    return declared.join(found, on, "left").select("table_name", "rule", "column_name", F.coalesce("violations", F.lit(0)).alias("violations"))
+
+
 def rule_violations(tables: Mapping[str, DataFrame], rules: Mapping[str, Mapping[str, Sequence]]) -> DataFrame:
     """Count the rows that break each declared rule: ``table_name``, ``rule``, ``column_name``, ``violations``.
 
@@ -136,12 +141,15 @@ def rule_violations(tables: Mapping[str, DataFrame], rules: Mapping[str, Mapping
         links = [(t, c, *r) for t, c, r in declared if isinstance(r, tuple)]
         if own_keys:
             listed = spark.createDataFrame(own_keys, "table_name string, column_name string, rule string")
-            repeated = listed.join(counts, ["table_name", "column_name"], "left").groupBy("table_name", "rule", "column_name")
-            reports.append(repeated.agg(F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).alias("violations")))
+            repeated = counts.where("n > 1").groupBy("table_name", "column_name").agg(F.sum("n").alias("violations"))
+            reports.append(_with_zeros(listed, repeated, ["table_name", "column_name"]))
         if links:
             listed = spark.createDataFrame(links, "table_name string, column_name string, parent string, parent_column string")
-            parents = counts.select(F.col("table_name").alias("parent"), F.col("column_name").alias("parent_column"), "key", F.lit(True).alias("known"))
-            followed = listed.join(counts, ["table_name", "column_name"], "left").join(parents, ["parent", "parent_column", "key"], "left")
-            reports.append(followed.groupBy("table_name", F.concat(F.lit("references "), "parent").alias("rule"), "column_name").agg(
-                F.coalesce(F.sum(F.when(F.col("known").isNull(), F.col("n"))), F.lit(0)).alias("violations")))
+            asked = listed.select(F.col("parent").alias("table_name"), F.col("parent_column").alias("column_name")).distinct()
+            parents = counts.join(F.broadcast(asked), ["table_name", "column_name"]).select(
+                F.col("table_name").alias("parent"), F.col("column_name").alias("parent_column"), "key")
+            followed = counts.join(F.broadcast(listed), ["table_name", "column_name"]).join(parents, ["parent", "parent_column", "key"], "left_anti")
+            unknown = followed.groupBy("table_name", "parent", "column_name").agg(F.sum("n").alias("violations"))
+            named = listed.select("table_name", "parent", "column_name", F.concat(F.lit("references "), "parent").alias("rule")).distinct()
+            reports.append(_with_zeros(named, unknown, ["table_name", "parent", "column_name"]))
     return reduce(DataFrame.unionByName, reports).select("table_name", "rule", "column_name", F.col("violations").cast("long").alias("violations"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from starforge.operators.quality import NOT_NULL, PRIMARY_KEY, UNIQUE, references, rule_violations
 from starforge.plans.constraints import HOURLY_RULES, WAREHOUSE_RULES, declared_constraint_violations
+from starforge.session import session_conf
 
 
 def test_each_kind_of_rule(spark):
@@ -30,3 +31,14 @@ def test_every_declared_rule_is_reported_once(spark, data_dir):
     broken = {(r.table_name, r.rule, r.column_name) for r in got if r.violations}
     assert ("hourly.time", "primary_key", "start_time") in broken
     assert not any(t == "hourly.artists" and rule == "primary_key" for t, rule, _ in (r[:3] for r in got))
+
+
+def test_no_task_gets_all_keys_of_a_column(spark):
+    """Only sums, never single keys, are dealt out by table and column."""
+    tables = {"a": spark.range(9), "b": spark.range(5)}
+    with session_conf(spark, **{"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = rule_violations(tables, {"a": {"id": [PRIMARY_KEY, references("b", "id")]}})._jdf.queryExecution().executedPlan().toString()
+    lines = plan.splitlines()
+    for i, line in enumerate(lines):
+        if "hashpartitioning(table_name" in line and "key#" not in line:
+            assert "Aggregate" in lines[i + 1] or not any(" n#" in x or "key#" in x for x in lines[i + 1:i + 4]), plan
