@@ -127,3 +127,15 @@ def test_feeds_are_staged_anew(spark, scratch):
     assert [r.song_id for r in spark.table("feeds_test.staging_songs").collect()] == ["S"]
     assert spark.table("feeds_test.staging_events").select("page").collect() == [("Home",)]
     assert spark.read.parquet(f"{scratch}/rejects").select(F.element_at(F.split("path", "/"), -1)).collect() == [("b.json",)]
+
+
+def test_a_refresh_matches_plays_to_songs_once(spark, scratch, monkeypatch):
+    database, matched, build = "one_match_test", [], hourly.build_songplays
+    monkeypatch.setattr(hourly, "build_songplays", lambda *args: matched.append(args) or build(*args))
+    log = log_frame(spark, [{"song": "T", "artist": "N", "ts": 1000}, {"song": "T", "artist": "N", "ts": 1000}, {"song": "U", "artist": "N", "ts": 5000}])
+    files = song_files_frame(spark, [song("S", "T", "A", "N")])
+    hourly.create_hourly_tables(spark, database, f"{scratch}/{database}")
+    for refresh in (1, 2):
+        hourly.run_hourly_refresh(spark, log, files, database)
+        assert len(matched) == refresh and spark.table(f"{database}.songplays").count() == 3 * refresh
+        assert rows(spark.table(f"{database}.time")) == rows(hourly.build_time(build(log, stage_song_files(files))))
