@@ -34,12 +34,24 @@ def widen_plays(songplays: DataFrame, users: DataFrame, songs: DataFrame, artist
     A dimension may hold several rows for an id; the least of them, taken
     whole, is used.  Calendar parts follow from the play's own second by the
     rule of the time dimension, which saves a join as large as the fact.
+
+    What songs and artists add is put together for each pair of ids that
+    occurs, so plays are joined to both at once, and plays without either id
+    not at all.  Pass a stored fact, since it is read several times.
     """
-    wide = songplays.withColumns(calendar_parts(F.col("start_time"), weekday_first=0))
+    one = {}
     for name, rows in (("users", users), ("songs", songs), ("artists", artists)):
         key, columns = ADDED[name]
-        one = pick_one_per_key(rows.where(F.col(key).isNotNull()), [key], [F.col(c) for c in columns], list(columns), largest=False)
-        wide = wide.join(one.withColumnsRenamed(columns), key, "left")
+        picked = pick_one_per_key(rows.where(F.col(key).isNotNull()), [key], [F.col(c) for c in columns], list(columns), largest=False)
+        one[name] = picked.withColumnsRenamed(columns)
+    known = F.col("song_id").isNotNull() | F.col("artist_id").isNotNull()
+    pairs = songplays.where(known).select("song_id", "artist_id").distinct()
+    pairs = pairs.join(one["songs"], "song_id", "left").join(one["artists"], "artist_id", "left").withColumnsRenamed(
+        {"song_id": "_song_id", "artist_id": "_artist_id"})
+    matched = songplays.where(known).join(
+        pairs, F.col("song_id").eqNullSafe(F.col("_song_id")) & F.col("artist_id").eqNullSafe(F.col("_artist_id")), "left")
+    plays = matched.drop("_song_id", "_artist_id").unionByName(songplays.where(~known), allowMissingColumns=True)
+    wide = plays.join(one["users"], "user_id", "left").withColumns(calendar_parts(F.col("start_time"), weekday_first=0))
     return conform_to_schema(wide, WIDE_PLAYS)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starforge.operators.sequences import last_value_so_far
 from starforge.plans import wide_plays, warehouse
+from starforge.session import session_conf
 from starforge.plans.erasure import erase_rows
 from starforge.streaming import users
 from tests.rows import log_frame
@@ -36,6 +37,20 @@ def test_wide_plays_keep_every_play_and_never_mix_rows(spark, data_dir, scratch)
     assert wide.select(parts.columns).distinct().exceptAll(parts).isEmpty()
 
 
+def test_plays_move_once_for_songs_and_artists(spark):
+    fact = spark.createDataFrame([(1, None, 5, "free", s, a, 1, "x", "y") for s, a in (("S", "A"), ("S", None), (None, "A"), (None, None), ("?", "A"))],
+                                 warehouse.SONGPLAYS)
+    songs = spark.createDataFrame([("S", "title", "A", 2000, 1.0)], warehouse.SONGS)
+    artists = spark.createDataFrame([("A", "name", None, 1.0, 2.0)], warehouse.ARTISTS)
+    with session_conf(spark, **{"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        wide = wide_plays.widen_plays(fact, spark.createDataFrame([], warehouse.USERS), songs, artists)
+        lines = wide._jdf.queryExecution().executedPlan().toString().splitlines()
+        got = {(r.song_id, r.artist_id): (r.title, r.artist_name) for r in wide.collect()}
+    assert got == {("S", "A"): ("title", "name"), ("S", None): ("title", None), (None, "A"): (None, "name"), (None, None): (None, None),
+                   ("?", "A"): (None, "name")}
+    assert sum("Exchange hashpartitioning" in line and "songplay_id#" in below for line, below in zip(lines, lines[1:])) < 3
+
+
 def _levels(spark, store: str) -> dict:
     return {r.user_id: r.level for r in users.current_users(spark, store).collect()}
 
