@@ -50,9 +50,10 @@ def unseen_events(batch: DataFrame, stored: DataFrame, pieces: int = 1) -> DataF
 
     Copies of an event share its day.  So the batch and the stored keys are
     dealt out by day once, each day in ``pieces``, and are compared and can be
-    written from there: whole events move a single time.
+    written from there: whole events move a single time.  They are sorted by user
+    first, since rows of a user are much alike and so pack into fewer bytes.
     """
-    arrived = batch.select(F.to_date(epoch_ms_to_timestamp("ts")).alias("event_day"), event_key().alias("_k"), "log_file",
+    arrived = batch.sortWithinPartitions("userId", "ts").select(F.to_date(epoch_ms_to_timestamp("ts")).alias("event_day"), event_key().alias("_k"), "log_file",
                            F.struct(*EVENT_COLUMNS).alias("event"))
     arrived = arrived.select("event_day", F.col("_k.h1").alias("event_h1"), F.col("_k.h2").alias("event_h2"), "log_file", "event")
     known = stored.select("event_day", *KEY, F.lit(True).alias("stored"))

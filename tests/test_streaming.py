@@ -99,4 +99,4 @@ def test_arriving_events_move_once_and_are_stored_once(spark, data_dir, scratch)
     in_pieces = unseen_events(log, nothing, pieces=5)
     same(in_pieces.select(*log.columns), listening.listen_log_dedup(spark, f"{data_dir}/odd").select(*log.columns))
     plan = unseen_events(log, nothing)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange hashpartitioning") == 1
+    assert plan.count("Exchange hashpartitioning") == 1 and "Sort [userId" in plan.split("Exchange hashpartitioning")[1]
